@@ -68,7 +68,7 @@ def message_kind(value: Column, parsed: Column) -> Column:
     """
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
-        .when(F.trim(value) == "", F.lit(EMPTY))
+        .when(value.rlike(r"^\s*$"), F.lit(EMPTY))
         .when(parsed.isNull() | parsed[MALFORMED].isNotNull(),
               F.when(F.try_parse_json(value).isNull(), F.lit(MALFORMED_TEXT)).otherwise(F.lit(NOT_OBJECT)))
         .otherwise(F.lit("object"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from msgsql.functions.registry import function_registry
 from msgsql.functions.udfs import more_field_md5
+from msgsql.operators.decode import decode
 from msgsql.operators.encode import project_sink
 from msgsql.operators.records import distinct_records
 from msgsql.operators.transform import sql_transform
@@ -23,7 +24,7 @@ from msgsql.session import run_dir
 from msgsql.sources.tables import JOB_SPECS, TOPIC_TABLES, read_table
 from msgsql.spec import (JobSpec, SpecError, parse_function_entries_loose, parse_function_info,
                          parse_schema, spec_from_row, validate_spec_row)
-from msgsql.streaming.runner import job_output, prepare, run_static, unusable_records
+from msgsql.streaming.runner import prepare, run_static, unusable_records
 
 # The engine's default job: profiles in, each name split by the digit
 # function into a suffixed name and a matching city, age and score carried.
@@ -42,6 +43,56 @@ DEFAULT_JOB = JobSpec(
     decode_mode="permissive",
 )
 
+# The tagging job: adults' names suffixed by the built-in function.
+TAG_JOB = JobSpec(
+    name="profile_tag", source_topic="profile-updates", sink_topic="profile-tagged", group_id="audit-mirror",
+    trigger_seconds=1,
+    source_schema=parse_schema('{"name": "string", "age": "int"}'),
+    sink_schema=parse_schema('{"tagged": "string", "age": "int"}'),
+    sql="select myudf(name) as tagged, age from source where age >= 18",
+    decode_mode="permissive",
+)
+
+# The item-flattening job: one message per item of each activity order.
+ITEMS_JOB = JobSpec(
+    name="activity_flat", source_topic="activity-feed", sink_topic="activity-items", group_id="activity-shaper",
+    trigger_seconds=2,
+    source_schema=parse_schema('{"user": "string", "order_no": "long", "items": "array<map<string, string>>", '
+                               '"day": "date"}'),
+    sink_schema=parse_schema('{"user": "string", "order_no": "long", "sku": "string", "day": "date"}'),
+    sql="select user, order_no, it['sku'] as sku, day from source lateral view explode(items) e as it",
+    decode_mode="permissive",
+)
+
+# The typed activity job: all fifteen field types decoded, six re-emitted.
+TYPED_JOB = JobSpec(
+    name="activity_types", source_topic="activity-feed", sink_topic="activity-typed", group_id="activity-shaper",
+    trigger_seconds=1,
+    source_schema=parse_schema(
+        '{"user": "string", "qty": "int", "amount": "double", "ratio": "float", "paid": "boolean", '
+        '"order_no": "long", "note": "null", "extra": "object", "day": "date", "codes": "array<int>", '
+        '"tags": "array<string>", "attrs": "map<string, string>", "counts": "map<string, int>", '
+        '"meta": "map<string, object>", "items": "array<map<string, string>>"}'),
+    sink_schema=parse_schema('{"user": "string", "qty": "int", "amount": "double", "paid": "boolean", '
+                             '"day": "date", "attrs": "map<string, string>"}'),
+    sql="select * from source",
+    decode_mode="permissive",
+)
+
+# The per-user totals job; its function list replaces the built-in suffix function.
+USER_TOTALS_JOB = JobSpec(
+    name="activity_join", source_topic="activity-feed", sink_topic="activity-joined", group_id="activity-shaper",
+    trigger_seconds=1,
+    source_schema=parse_schema('{"user": "string", "amount": "DOUBLE", "paid": "Boolean"}'),
+    sink_schema=parse_schema('{"user": "string", "total": "double", "paid_n": "long"}'),
+    functions=parse_function_info(
+        '[{"funcName":"joinargs", "mainClass":"udfs.join_args", "inParams": "string,string,string", '
+        '"returnType": "STRING"}, {"funcName":"myudf", "mainClass":"udfs.shout", "inParams": "string", '
+        '"returnType": "string"}]'),
+    sql="select user, sum(amount) as total, count_if(paid) as paid_n from source group by user",
+    decode_mode="permissive",
+)
+
 # Reproducible runs use the digit function's deterministic form.
 DETERMINISTIC = {"morefield": more_field_md5}
 
@@ -135,32 +186,30 @@ def default_job_batch(spark: SparkSession, folder: str) -> DataFrame:
     return run.output
 
 
-def _declared_job(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    spec = job_spec(spark, folder, name)
+def _job(spark: SparkSession, folder: str, spec: JobSpec) -> DataFrame:
     return run_static(spark, spec, topic_records(spark, folder, spec.source_topic)).output
 
 
 def profile_tag_job(spark: SparkSession, folder: str) -> DataFrame:
     """Adults' names suffixed by the built-in function, with their age."""
-    return _declared_job(spark, folder, "profile_tag")
+    return _job(spark, folder, TAG_JOB)
 
 
 def activity_items_job(spark: SparkSession, folder: str) -> DataFrame:
     """One message per item of each activity order."""
-    return _declared_job(spark, folder, "activity_flat")
+    return _job(spark, folder, ITEMS_JOB)
 
 
 def activity_typed_job(spark: SparkSession, folder: str) -> DataFrame:
     """All fifteen field types decoded, six re-emitted."""
-    return _declared_job(spark, folder, "activity_types")
+    return _job(spark, folder, TYPED_JOB)
 
 
 def activity_user_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user totals, as the typed rows the job writes."""
-    spec = job_spec(spark, folder, "activity_join")
+    spec = USER_TOTALS_JOB
     prepare(spark, spec)
     recs = distinct_records(topic_records(spark, folder, spec.source_topic))
-    from msgsql.operators.decode import decode
     result = sql_transform(decode(recs, spec.source_schema, spec.decode_mode), spec.sql)
     return project_sink(result, spec.sink_schema)
 
