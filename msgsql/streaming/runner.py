@@ -90,7 +90,8 @@ def run_static(spark: SparkSession, spec: JobSpec, captured: DataFrame, quaranti
                overrides: dict[str, Callable] | None = None, batch_seconds: int | None = None) -> StaticRun:
     """A job over a whole table of captured records, once."""
     prepare(spark, spec, overrides)
-    recs = distinct_records(captured)
+    # One row per record, carrying only what the job reads.
+    recs = distinct_records(captured, ["value", "ingest_ts"] if batch_seconds else ["value"])
     out = job_output(recs, spec, batch_seconds=batch_seconds, quarantine=quarantine)
     return StaticRun(out, unusable_records(recs) if quarantine else None)
 
