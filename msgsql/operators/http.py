@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FORM_TYPE = "application/x-www-form-urlencoded"
 JSON_TYPE = "application/json"
@@ -105,7 +106,8 @@ def http_enrich(df: DataFrame, transport_factory: Callable[[], Transport] = lamb
     req = request_columns(df)
     cols = list(keep) + ["request_method", "request_url", "request_body", "content_type", "sent_headers"]
     req = req.select(*cols)
-    out_schema = req.schema.add("status", "int").add("response", "string")
+    out_schema = T.StructType(req.schema.fields + [T.StructField("status", T.IntegerType()),
+                                                   T.StructField("response", T.StringType())])
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
