@@ -316,21 +316,26 @@ SELECT make_timestamp(CAST(floor(epoch_us(ingest_ts) / 5000000) AS BIGINT) * 500
        name, count(*) AS n
 FROM profile_rows GROUP BY 1, 2"""
 
-# Output messages are compared as parsed JSON, keys with null values left out.
+def message(*pairs: tuple[str, str]) -> str:
+    """Compact JSON object of (key, expression) pairs in order, null values left out."""
+    entries = ", ".join(f"{{'k': '{k}', 'v': to_json({e})}}" for k, e in pairs)
+    return f"to_json(map_from_entries(list_filter([{entries}], lambda e: e.v IS NOT NULL)))::VARCHAR"
+
+
 DEFAULT_JOB_MESSAGES = DECODED_PROFILES_CTE + """,
 d AS (SELECT *, CAST(('0x' || substr(md5(coalesce(name, 'null')), 1, 8)) AS BIGINT) % 10 AS digit
       FROM profile_rows WHERE j IS NOT NULL)
-SELECT json_object('newname', coalesce(name, 'null') || digit, 'city', 'bj' || digit,
-                   'age', age, 'score', score)::VARCHAR AS value
+SELECT """ + message(("newname", "coalesce(name, 'null') || digit"), ("city", "'bj' || digit"),
+                      ("age", "age"), ("score", "score")) + """ AS value
 FROM d"""
 
 TAGGED_ADULTS = DECODED_PROFILES_CTE + """
-SELECT json_object('tagged', coalesce(name, 'null') || '_new', 'age', age)::VARCHAR AS value
+SELECT """ + message(("tagged", "coalesce(name, 'null') || '_new'"), ("age", "age")) + """ AS value
 FROM profile_rows WHERE age >= 18"""
 
 TAGGED_ADULTS_BY_SECOND = DECODED_PROFILES_CTE + """
 SELECT date_trunc('second', ingest_ts) AS batch_start,
-       json_object('tagged', coalesce(name, 'null') || '_new', 'age', age)::VARCHAR AS value
+       """ + message(("tagged", "coalesce(name, 'null') || '_new'"), ("age", "age")) + """ AS value
 FROM profile_rows WHERE age >= 18"""
 
 USER_TOTALS = ACTIVITY_CTE + """
@@ -340,23 +345,25 @@ FROM activity_rows GROUP BY "user" """
 ACTIVITY_ITEM_MESSAGES = ACTIVITY_CTE + f""",
 items AS (SELECT "user", order_no, day, unnest(json_extract(j, '$.items[*]')) AS it
           FROM activity_rows WHERE {_t('j', '$.items')} = 'ARRAY')
-SELECT json_object('user', "user", 'order_no', order_no,
-                   'sku', CASE WHEN json_type(it) = 'OBJECT' THEN {text_rule('it', '$.sku')} END,
-                   'day', strftime(day, '%Y-%m-%d'))::VARCHAR AS value
+SELECT """ + message(("user", '"user"'), ("order_no", "order_no"),
+                      ("sku", f"CASE WHEN json_type(it) = 'OBJECT' THEN {text_rule('it', '$.sku')} END"),
+                      ("day", "strftime(day, '%Y-%m-%d')")) + """ AS value
 FROM items"""
 
+# A float is written by its shortest decimal form, as the engine writes it.
 SCALAR_MESSAGES = ACTIVITY_CTE + """
-SELECT json_object('user', "user", 'qty', qty, 'amount', amount, 'ratio', ratio, 'paid', paid,
-                   'order_no', order_no)::VARCHAR AS value FROM activity_rows"""
+SELECT """ + message(("user", '"user"'), ("qty", "qty"), ("amount", "amount"),
+                      ("ratio", "TRY_CAST(CAST(ratio AS VARCHAR) AS DOUBLE)"), ("paid", "paid"),
+                      ("order_no", "order_no")) + """ AS value FROM activity_rows"""
 
 DAY_MESSAGES = ACTIVITY_CTE + """
-SELECT json_object('user', "user", 'day', strftime(day, '%Y-%m-%d'))::VARCHAR AS value FROM activity_rows"""
+SELECT """ + message(("user", '"user"'), ("day", "strftime(day, '%Y-%m-%d')")) + """ AS value FROM activity_rows"""
 
 LIST_MESSAGES = ACTIVITY_CTE + """
-SELECT json_object('codes', codes, 'tags', tags)::VARCHAR AS value FROM activity_rows"""
+SELECT """ + message(("codes", "codes"), ("tags", "tags")) + """ AS value FROM activity_rows"""
 
 NAME_ONLY_MESSAGES = DECODED_PROFILES_CTE + """
-SELECT json_object('name', name)::VARCHAR AS value FROM profile_rows"""
+SELECT """ + message(("name", "name")) + """ AS value FROM profile_rows"""
 
 COLLECTION_DERIVATIONS = "WITH " + _RECORDS.format(name="a", table="activity_messages") + f"""
 SELECT kafka_partition, msg_offset,

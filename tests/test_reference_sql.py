@@ -29,3 +29,7 @@ def test_matches_reference(spark, name, scale):
     want = rows_of_duck(duck(folder), REFERENCE_SQL[name], cols, json_cols)
     problem = diff(got, want)
     assert not problem, f"{name} at {scale}: {problem}"
+    if json_cols:
+        # The messages are also equal as text: same key order, same number forms.
+        exact = diff(rows_of_spark(df, cols), rows_of_duck(duck(folder), REFERENCE_SQL[name], cols))
+        assert not exact, f"{name} at {scale} (as text): {exact}"
