@@ -12,7 +12,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from msgsql.functions.registry import function_registry
 from msgsql.functions.udfs import more_field_md5
