@@ -186,9 +186,11 @@ def sql_theta_join(spark: SparkSession, folder: str, window_seconds: int = 60) -
     within the minute before it (both ends included).
 
     Counted without pairing rows: profile messages and two probes per activity
-    record (at t and just before t - 60 s) go into one ordered stream per name;
-    the running count of profile messages at the probes gives the band count as
-    a difference.  The running count is balanced for hot names (``sequence``).
+    record (at t, and just before t - 60 s) go into one ordered stream per
+    name; the running count of profile messages at the two probes differs by
+    the band count.  The running count is balanced for hot names
+    (``sequence``).  Records without a user probe a name no message has, so
+    they count 0, and every record gets its row from its own probes.
     """
     left = activity(spark, folder, ["user"], keep=("kafka_partition", "msg_offset", "ingest_ts"))
     right = (profiles(spark, folder, keep=("kafka_partition", "msg_offset", "ingest_ts"))
@@ -200,20 +202,16 @@ def sql_theta_join(spark: SparkSession, folder: str, window_seconds: int = 60) -
                         F.lit(1).alias("w"), F.lit(None).cast("int").alias("lp"),
                         F.lit(None).cast("bigint").alias("lo"), F.lit(0).alias("sign"),
                         F.col("kafka_partition").alias("tp"), F.col("msg_offset").alias("to"))
-    probes = left.filter(F.col("user").isNotNull())
-    upper = probes.select(F.col("user").alias("k"), F.col("ingest_ts").alias("t"), F.lit(1).alias("ord"),
-                          F.lit(0).alias("w"), F.col("kafka_partition").alias("lp"),
-                          F.col("msg_offset").alias("lo"), F.lit(1).alias("sign"),
-                          F.lit(None).cast("int").alias("tp"), F.lit(None).cast("bigint").alias("to"))
-    lower = probes.select(F.col("user").alias("k"), (F.col("ingest_ts") - shift).alias("t"),
-                          F.lit(-1).alias("ord"), F.lit(0).alias("w"), F.col("kafka_partition").alias("lp"),
-                          F.col("msg_offset").alias("lo"), F.lit(-1).alias("sign"),
-                          F.lit(None).cast("int").alias("tp"), F.lit(None).cast("bigint").alias("to"))
-    stream = msgs.unionByName(upper).unionByName(lower)
+    probe = F.explode(F.array(
+        F.struct(F.col("ingest_ts").alias("t"), F.lit(1).alias("ord"), F.lit(1).alias("sign")),
+        F.struct((F.col("ingest_ts") - shift).alias("t"), F.lit(-1).alias("ord"), F.lit(-1).alias("sign")),
+    )).alias("p")
+    probes = left.select(F.col("user").alias("k"), F.col("kafka_partition").alias("lp"),
+                         F.col("msg_offset").alias("lo"), probe).select(
+        "k", "p.t", "p.ord", F.lit(0).alias("w"), "lp", "lo", "p.sign",
+        F.lit(None).cast("int").alias("tp"), F.lit(None).cast("bigint").alias("to"))
+    stream = msgs.unionByName(probes)
     counted = running_totals(stream, ["k"], "t", ["ord", "tp", "to", "lp", "lo"], "w", out="c")
-    band = (counted.filter(F.col("sign") != 0)
+    return (counted.filter(F.col("sign") != 0)
             .groupBy(F.col("lp").alias("kafka_partition"), F.col("lo").alias("msg_offset"))
-            .agg(F.sum(F.col("sign") * F.col("c")).alias("recent_profile_msgs")))
-    return (left.join(band, ["kafka_partition", "msg_offset"], "left")
-            .select("kafka_partition", "msg_offset",
-                    F.coalesce(F.col("recent_profile_msgs"), F.lit(0)).cast("bigint").alias("recent_profile_msgs")))
+            .agg(F.sum(F.col("sign") * F.col("c")).cast("bigint").alias("recent_profile_msgs")))
