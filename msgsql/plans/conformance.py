@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgsql.operators.sequence import running_totals, sequence_with_previous
+from msgsql.operators.skew import join_per_key
 from msgsql.operators.transform import sql_transform
 from msgsql.plans.messages import activity, profiles
 
@@ -137,13 +138,13 @@ def sql_window(spark: SparkSession, folder: str) -> DataFrame:
 def sql_subquery(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose age is above the mean age of their name.
 
-    The per-name means have one row per name; the join back to the records is
-    an equi-join on a unique side, which adaptive execution splits when one
-    name's records form an outsized partition.
+    The per-name means (one row per name, combined map-side) are joined back
+    to the records; names holding a large share of the records are joined by
+    broadcast so none lands whole in one task (``join_per_key``).
     """
     rows = profiles(spark, folder).filter(F.col("name").isNotNull() & F.col("age").isNotNull())
-    means = rows.groupBy("name").agg(F.avg("age").alias("name_avg"))
-    return (rows.join(means, "name")
+    means = rows.groupBy("name").agg(F.avg("age").alias("name_avg"), F.count(F.lit(1)).alias("__n"))
+    return (join_per_key(rows, means, "name", "__n")
             .filter(F.col("age") > F.col("name_avg"))
             .select("kafka_partition", "msg_offset", "name", "age", "name_avg"))
 
@@ -155,11 +156,12 @@ def _activity_users(spark: SparkSession, folder: str) -> DataFrame:
 def sql_equi_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each activity record with the number of profile messages of its user."""
     counts = (profiles(spark, folder, keep=()).filter(F.col("name").isNotNull())
-              .groupBy("name").agg(F.count(F.lit(1)).alias("profile_msgs")))
-    left = _activity_users(spark, folder)
-    return (left.join(counts, left["user"] == counts["name"], "left")
-            .select("kafka_partition", "msg_offset", "user",
-                    F.coalesce(F.col("profile_msgs"), F.lit(0)).alias("profile_msgs")))
+              .groupBy(F.col("name").alias("user")).agg(F.count(F.lit(1)).alias("profile_msgs")))
+    # Names are shared by both topics, so names hot among profiles are the
+    # likely hot users; those are joined by broadcast.
+    joined = join_per_key(_activity_users(spark, folder), counts, "user", "profile_msgs", how="left")
+    return joined.select("kafka_partition", "msg_offset", "user",
+                         F.coalesce(F.col("profile_msgs"), F.lit(0)).alias("profile_msgs"))
 
 
 def sql_semi_anti_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,18 +12,6 @@ from pyspark.sql import functions as F
 from msgsql.operators.http import request_columns, service_table_enrich
 from msgsql.sources.tables import ENDPOINTS, HTTP_REQUESTS, read_table
 
-# The endpoint catalogue is fixed in size; broadcast it only below this.
-MAX_ENDPOINTS = 100_000
-
-
-def _endpoints(spark: SparkSession, folder: str) -> DataFrame:
-    ep = read_table(spark, folder, ENDPOINTS)
-    n = ep.count()
-    if n > MAX_ENDPOINTS:
-        raise ValueError(f"endpoint catalogue has {n} rows, more than {MAX_ENDPOINTS}")
-    return ep
-
-
 def http_request_build(spark: SparkSession, folder: str) -> DataFrame:
     req = request_columns(read_table(spark, folder, HTTP_REQUESTS))
     return req.select("req_id", F.col("request_method").alias("method"), "request_url", "request_body",
@@ -32,7 +20,7 @@ def http_request_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def _enriched(spark: SparkSession, folder: str, method: str) -> DataFrame:
     req = read_table(spark, folder, HTTP_REQUESTS).filter(F.upper("method") == method)
-    return service_table_enrich(req, _endpoints(spark, folder))
+    return service_table_enrich(req, read_table(spark, folder, ENDPOINTS))
 
 
 def http_get_enrich(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,3 +44,18 @@ def test_hot_key_is_split_across_tasks(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     # The row-level window is partitioned by key and bucket, not by key alone.
     assert "__bucket" in plan
+
+
+def test_join_per_key_splits_hot_keys(spark):
+    from msgsql.operators.skew import join_per_key
+
+    rows = spark.createDataFrame(_rows(), "k string, us long, tie int, v int, w int")
+    per_key = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.max("v").alias("mx"))
+    got = join_per_key(rows, per_key, "k", "n", how="left", hot_share=0.2)
+    want = rows.join(per_key, "k", "left")
+    cols = ["tie", "k", "n", "mx"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    inner = join_per_key(rows, per_key, "k", "n", hot_share=0.2)
+    assert inner.count() == rows.filter("k is not null").count()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
