@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from msgsql.operators.http import request_columns, service_table_enrich
 from msgsql.sources.tables import ENDPOINTS, HTTP_REQUESTS, read_table
 
+
 def http_request_build(spark: SparkSession, folder: str) -> DataFrame:
     req = request_columns(read_table(spark, folder, HTTP_REQUESTS))
     return req.select("req_id", F.col("request_method").alias("method"), "request_url", "request_body",
