@@ -77,4 +77,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "activity_items_job": jobs.activity_items_job,
     "activity_typed_job": jobs.activity_typed_job,
     "activity_user_totals_job": jobs.activity_user_totals_job,
+    "sql_sliding_buckets": conformance.sql_sliding_buckets,
+    "endpoint_health": http.endpoint_health,
 }

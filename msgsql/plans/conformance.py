@@ -58,6 +58,14 @@ from (select floor(unix_micros(msg_ts) / 600000000) as b, name from source where
 group by b
 """
 
+# Overlapping windows: ten minutes long, starting every five minutes, aligned
+# to the Unix epoch; each message counts in the two windows holding it.
+SLIDING_BUCKETS_SQL = """
+select window.start as window_start, window.end as window_end, count(*) as n, count(distinct name) as names
+from source where msg_ts is not null
+group by window(msg_ts, '10 minutes', '5 minutes')
+"""
+
 SCALAR_FUNCTIONS_SQL = """
 select kafka_partition, msg_offset,
        char_length(name) as name_chars,
@@ -111,6 +119,12 @@ def sql_time_bucket(spark: SparkSession, folder: str) -> DataFrame:
     return sql_transform(profiles(spark, folder, keep=("msg_ts",)), TIME_BUCKET_SQL)
 
 
+def sql_sliding_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile messages and distinct names per sliding ten-minute window of
+    producer time, a new window every five minutes."""
+    return sql_transform(profiles(spark, folder, keep=("msg_ts",)), SLIDING_BUCKETS_SQL)
+
+
 def sql_scalar_functions(spark: SparkSession, folder: str) -> DataFrame:
     return sql_transform(profiles(spark, folder, keep=("kafka_partition", "msg_offset", "ingest_ts")),
                          SCALAR_FUNCTIONS_SQL)

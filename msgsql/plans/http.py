@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgsql.operators.http import request_columns, service_table_enrich
+from msgsql.operators.http import request_columns, service_table_enrich, url_host, url_path
 from msgsql.sources.tables import ENDPOINTS, HTTP_REQUESTS, read_table
 
 
@@ -36,3 +36,26 @@ def http_post_form_enrich(spark: SparkSession, folder: str) -> DataFrame:
 def http_post_json_enrich(spark: SparkSession, folder: str) -> DataFrame:
     out = _enriched(spark, folder, "POST").filter(F.lower("body_kind") == "json")
     return out.select("req_id", "status", "response")
+
+
+def endpoint_health(spark: SparkSession, folder: str) -> DataFrame:
+    """How enrichment requests fare per target: requests, answered calls,
+    error statuses (400 and above), I/O failures and requests no endpoint serves.
+
+    Targets are the requests' method (upper case), host (lower case) and path.
+    """
+    req = read_table(spark, folder, HTTP_REQUESTS)
+    answered = service_table_enrich(req, read_table(spark, folder, ENDPOINTS))
+    ep = read_table(spark, folder, ENDPOINTS).select(
+        F.upper("method").alias("m"), F.lower("host").alias("h"), F.col("path").alias("p"), "io_error")
+    target = answered.select("req_id", F.col("request_method").alias("method"),
+                             url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "status")
+    routed = target.join(F.broadcast(ep), (target["method"] == ep["m"]) & (target["host"] == ep["h"])
+                         & (target["path"] == ep["p"]), "left")
+    return routed.groupBy("method", "host", "path").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("status").alias("answered"),
+        F.count_if(F.col("status") >= 400).alias("error_status"),
+        F.count_if(F.coalesce(F.col("io_error"), F.lit(False))).alias("io_errors"),
+        F.count_if(F.col("m").isNull()).alias("unrouted"),
+    )

@@ -423,6 +423,20 @@ SELECT req_id, request_body, status, response FROM answered WHERE m = 'POST' AND
 
 JSON_POST_ANSWERS = REQUESTS_CTE + "\nSELECT req_id, status, response FROM answered WHERE m = 'POST' AND kind = 'json'"
 
+SLIDING_TEN_MINUTE_WINDOWS = DECODED_PROFILES_CTE + """,
+b AS (SELECT name, CAST(floor(epoch_us(msg_ts) / 300000000) AS BIGINT) AS s FROM profile_rows WHERE msg_ts IS NOT NULL),
+w AS (SELECT name, s AS ws FROM b UNION ALL SELECT name, s - 1 FROM b)
+SELECT make_timestamp(ws * 300000000) AS window_start, make_timestamp(ws * 300000000 + 600000000) AS window_end,
+       count(*) AS n, count(DISTINCT name) AS names
+FROM w GROUP BY ws"""
+
+ENDPOINT_HEALTH = REQUESTS_CTE + """
+SELECT m AS method, host, path, count(*) AS requests, count(status) AS answered,
+       count(*) FILTER (WHERE status >= 400) AS error_status,
+       count(*) FILTER (WHERE coalesce(io_error, false)) AS io_errors,
+       count(*) FILTER (WHERE endpoint_id IS NULL) AS unrouted
+FROM answered GROUP BY ALL"""
+
 # Job name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
     "kafka_source": CAPTURED_RECORDS,
@@ -479,4 +493,6 @@ REFERENCE_SQL: dict[str, str] = {
     "activity_items_job": ACTIVITY_ITEM_MESSAGES,
     "activity_user_totals_job": USER_TOTALS,
     "bad_message_quarantine": UNUSABLE_MESSAGES,
+    "sql_sliding_buckets": SLIDING_TEN_MINUTE_WINDOWS,
+    "endpoint_health": ENDPOINT_HEALTH,
 }
