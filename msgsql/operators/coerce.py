@@ -113,9 +113,10 @@ def to_date(v: Column) -> Column:
     txt = _as_text(v)
     from_text = F.coalesce(
         F.when(txt.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(txt, "yyyy-MM-dd")),
+        # A valid date-time gives its date part, whatever the session time zone.
         F.when(
-            txt.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
-            F.to_date(F.try_to_timestamp(txt, F.lit("yyyy-MM-dd HH:mm:ss"))),
+            txt.rlike(r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"),
+            F.try_to_date(F.substring(txt, 1, 10), "yyyy-MM-dd"),
         ),
     )
     millis = F.try_variant_get(v, "$", "bigint")
