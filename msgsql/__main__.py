@@ -1,7 +1,15 @@
-"""Command line: run a named job over a capture folder and write its result.
+"""Command line.
 
     python -m msgsql list
     python -m msgsql run NAME FOLDER OUTPUT [--format parquet|json] [--show N]
+    python -m msgsql check SETTINGS_FOLDER
+    python -m msgsql job JOB_NAME SETTINGS_FOLDER --checkpoint PATH
+          [--servers HOSTS | --capture FOLDER] [--output FOLDER] [--once]
+
+``run`` writes the result of a named job over a capture folder.  ``check``
+reports the problems of every declared job.  ``job`` runs one declared job
+from the settings table as a stream: from its Kafka topic (``--servers``) or
+a capture folder (``--capture``), to its Kafka sink topic or to ``--output``.
 """
 
 from __future__ import annotations
@@ -12,9 +20,15 @@ import sys
 from pyspark.sql import SparkSession
 
 from msgsql.plans.catalog import JOBS
+from msgsql.plans.jobs import job_rows, job_spec_validation
+from msgsql.sources.sinks import FolderSink, KafkaSink
+from msgsql.sources.streams import capture_stream, kafka_stream
+from msgsql.sources.tables import TOPIC_TABLES
+from msgsql.spec import spec_from_row
+from msgsql.streaming.runner import run_stream
 
 
-def main(argv: list[str] | None = None) -> int:
+def _parser() -> argparse.ArgumentParser:
     ap = argparse.ArgumentParser(prog="msgsql")
     sub = ap.add_subparsers(dest="cmd", required=True)
     sub.add_parser("list")
@@ -24,18 +38,53 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("output")
     run.add_argument("--format", default="parquet")
     run.add_argument("--show", type=int, default=0)
-    args = ap.parse_args(argv)
+    check = sub.add_parser("check")
+    check.add_argument("settings")
+    job = sub.add_parser("job")
+    job.add_argument("job_name")
+    job.add_argument("settings")
+    job.add_argument("--checkpoint", required=True)
+    job.add_argument("--servers")
+    job.add_argument("--capture")
+    job.add_argument("--output")
+    job.add_argument("--once", action="store_true", help="process what is available, then stop")
+    return ap
+
+
+def main(argv: list[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
     if args.cmd == "list":
         for name, fn in sorted(JOBS.items()):
             doc = (fn.__doc__ or "").strip().splitlines()
             print(f"{name:30s} {doc[0] if doc else ''}")
         return 0
-    spark = SparkSession.builder.appName(f"msgsql-{args.name}").getOrCreate()
-    df = JOBS[args.name](spark, args.folder)
-    df.write.mode("overwrite").format(args.format).save(args.output)
-    if args.show:
-        spark.read.format(args.format).load(args.output).show(args.show, truncate=False)
-    return 0
+    spark = SparkSession.builder.appName(f"msgsql-{args.cmd}").getOrCreate()
+    if args.cmd == "run":
+        df = JOBS[args.name](spark, args.folder)
+        df.write.mode("overwrite").format(args.format).save(args.output)
+        if args.show:
+            spark.read.format(args.format).load(args.output).show(args.show, truncate=False)
+        return 0
+    if args.cmd == "check":
+        job_spec_validation(spark, args.settings).show(truncate=False)
+        return 0
+    rows = [r for r in job_rows(spark, args.settings) if r["job_name"] == args.job_name]
+    if not rows:
+        print(f"no job named {args.job_name}", file=sys.stderr)
+        return 2
+    spec = spec_from_row(rows[0])
+    if args.servers:
+        source = kafka_stream(spark, args.servers, spec.source_topic, spec.group_id)
+        sink = FolderSink(args.output) if args.output else KafkaSink(args.servers, spec.sink_topic)
+    elif args.capture and args.output:
+        source = capture_stream(spark, args.capture, TOPIC_TABLES.get(spec.source_topic, spec.source_topic))
+        sink = FolderSink(args.output)
+    else:
+        print("give --servers, or --capture with --output", file=sys.stderr)
+        return 2
+    query = run_stream(spark, spec, source, sink, args.checkpoint, available_now=args.once)
+    query.awaitTermination()
+    return 0 if query.exception() is None else 1
 
 
 if __name__ == "__main__":

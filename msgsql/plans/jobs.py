@@ -20,10 +20,12 @@ from msgsql.operators.encode import project_sink
 from msgsql.operators.records import distinct_records
 from msgsql.operators.transform import sql_transform
 from msgsql.session import run_dir
+from msgsql.sources.sinks import FolderSink
+from msgsql.sources.streams import capture_stream
 from msgsql.sources.tables import JOB_SPECS, TOPIC_TABLES, read_table
 from msgsql.spec import (JobSpec, SpecError, parse_function_entries_loose, parse_function_info,
                          parse_schema, spec_from_row, validate_spec_row)
-from msgsql.streaming.runner import prepare, run_static, unusable_records
+from msgsql.streaming.runner import prepare, run_static, run_stream, unusable_records
 
 # The engine's default job: profiles in, each name split by the digit
 # function into a suffixed name and a matching city, age and score carried.
@@ -213,13 +215,16 @@ def activity_user_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     return project_sink(result, spec.sink_schema)
 
 
-def job_run(spark: SparkSession, folder: str) -> DataFrame:
+def job_run(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Run every declared job once over its topic's capture; report each outcome.
 
     Valid jobs write their output messages under a run folder (one folder per
-    sink topic) and records that are not JSON objects to a side folder.  Jobs
-    with invalid settings are not started; a job whose run fails (for example
-    strict decoding meeting a bad record) is reported with the error.
+    sink topic) and records that are not JSON objects to a side folder.  With
+    ``streaming`` each job runs as a stream over the capture (checkpoint,
+    one directory per batch id, processing what is there and stopping);
+    otherwise as one static batch.  Jobs with invalid settings are not
+    started; a job whose run fails (for example strict decoding meeting a bad
+    record) is reported with the error, and the others still run.
     """
     root = run_dir(spark, "job_run")
     report = []
@@ -231,10 +236,14 @@ def job_run(spark: SparkSession, folder: str) -> DataFrame:
             spec = spec_from_row(row)
             out_path = f"{root}/{spec.sink_topic}"
             try:
-                run = run_static(spark, spec, topic_records(spark, folder, spec.source_topic))
-                run.output.write.mode("overwrite").text(out_path)
-                unusable_records(distinct_records(topic_records(spark, folder, spec.source_topic))) \
-                    .write.mode("overwrite").parquet(f"{root}/_quarantine/{spec.name}")
+                if streaming:
+                    _run_job_stream(spark, folder, spec, out_path, f"{root}/_quarantine/{spec.name}",
+                                    f"{root}/_checkpoints/{spec.name}")
+                else:
+                    run = run_static(spark, spec, topic_records(spark, folder, spec.source_topic), quarantine=False)
+                    run.output.write.mode("overwrite").text(out_path)
+                    unusable_records(distinct_records(topic_records(spark, folder, spec.source_topic))) \
+                        .write.mode("overwrite").parquet(f"{root}/_quarantine/{spec.name}")
                 n = spark.read.text(out_path).count()
                 entry.update(status="ok", output_rows=n, output_path=out_path, error=None)
             except Exception as exc:  # report the failure of this job and go on with the next
@@ -243,3 +252,13 @@ def job_run(spark: SparkSession, folder: str) -> DataFrame:
     schema = ("job_name string, valid boolean, status string, output_rows bigint, "
               "output_path string, error string")
     return spark.createDataFrame([Row(**r) for r in report], schema)
+
+
+def _run_job_stream(spark: SparkSession, folder: str, spec: JobSpec, out_path: str, quarantine_path: str,
+                    checkpoint: str) -> None:
+    query = run_stream(spark, spec, capture_stream(spark, folder, TOPIC_TABLES[spec.source_topic]),
+                       FolderSink(out_path, fmt="text"), checkpoint,
+                       quarantine_sink=FolderSink(quarantine_path, fmt="parquet"), available_now=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
