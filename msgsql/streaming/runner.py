@@ -113,10 +113,13 @@ def run_stream(spark: SparkSession, spec: JobSpec, stream: DataFrame, sink, chec
                .dropDuplicatesWithinWatermark(list(RECORD_KEY)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        # The batch feeds two outputs (and a random function must give both the
+        # same draw), so it is computed once.  Batches without records (those
+        # run only to advance the watermark) write nothing.
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                return
             if quarantine_sink is not None:
                 quarantine_sink.write(unusable_records(batch), batch_id)
             sink.write(job_output(batch, spec, batch_seconds=batch_seconds,
