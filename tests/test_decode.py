@@ -126,3 +126,8 @@ def test_single_parse_in_plan(spark):
     assert plan.count("from_json") == 1
     physical = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in physical
+
+
+def test_long_fractions_truncate(spark):
+    # Eleven nines: a narrower decimal would round this up to 8.
+    assert _decode(spark, "int", ['{"x":7.99999999999}', '{"x":"-7.99999999999"}']) == [7, -7]
