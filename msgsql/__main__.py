@@ -82,7 +82,10 @@ def main(argv: list[str] | None = None) -> int:
     else:
         print("give --servers, or --capture with --output", file=sys.stderr)
         return 2
-    query = run_stream(spark, spec, source, sink, args.checkpoint, available_now=args.once)
+    # A topic under a checkpoint delivers each offset once; a capture folder
+    # may hold redelivered copies across files.
+    delay = None if args.servers else "1 hour"
+    query = run_stream(spark, spec, source, sink, args.checkpoint, available_now=args.once, dedup_delay=delay)
     query.awaitTermination()
     return 0 if query.exception() is None else 1
 

@@ -33,7 +33,7 @@ from source lateral view posexplode(score) e as pos, score_value
 
 AGGREGATE_SQL = """
 select name, count(*) as n, count(age) as n_age, avg(age) as avg_age, max(age) as max_age,
-       sum(coalesce(size(score), 0)) as score_elems
+       sum(case when score is null then 0 else size(score) end) as score_elems
 from source group by name
 """
 
@@ -77,7 +77,7 @@ from source
 
 COLLECTION_FUNCTIONS_SQL = """
 select kafka_partition, msg_offset,
-       size(codes) as n_codes,
+       case when codes is null then null else size(codes) end as n_codes,
        array_max(codes) as max_code,
        array_sort(array_distinct(filter(tags, t -> t is not null))) as tag_set,
        array_sort(map_keys(attrs)) as attr_keys,

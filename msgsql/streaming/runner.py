@@ -98,24 +98,34 @@ def run_static(spark: SparkSession, spec: JobSpec, captured: DataFrame, quaranti
 
 def run_stream(spark: SparkSession, spec: JobSpec, stream: DataFrame, sink, checkpoint: str,
                quarantine_sink=None, available_now: bool = False, batch_seconds: int | None = None,
-               overrides: dict[str, Callable] | None = None, dedup_delay: str = "1 hour") -> StreamingQuery:
+               overrides: dict[str, Callable] | None = None, dedup_delay: str | None = "1 hour") -> StreamingQuery:
     """Start a job as a stream of micro-batches.
 
-    ``stream`` has the record columns (``sources.streams``).  Records delivered
-    twice are dropped across batches using event-time state on ``ingest_ts``
-    kept for ``dedup_delay``.  Each micro-batch is decoded, transformed and
-    written to ``sink`` (an object with ``write(df, batch_id)``), and unusable
-    records to ``quarantine_sink`` when given.  ``available_now`` processes
-    what is there and stops; otherwise the trigger is the job's interval.
+    ``stream`` has the record columns (``sources.streams``).  Each micro-batch
+    is decoded, transformed and written to ``sink`` (an object with
+    ``write(df, batch_id)``), and unusable records to ``quarantine_sink`` when
+    given.  ``available_now`` processes what is there and stops; otherwise the
+    trigger is the job's interval.
+
+    Records are always taken once per batch.  ``dedup_delay`` also drops
+    records delivered again in a later batch, with event-time state on
+    ``ingest_ts`` kept that long.  Spark drops a record whose ``ingest_ts`` is
+    older than the newest seen minus the delay as late, so the delay must
+    exceed how far partitions lag each other.  Captures that hold redelivered
+    copies across batches need it.  A Kafka topic read under a checkpoint
+    delivers each offset once, so ``None`` (no state, nothing dropped) suits it.
     """
     prepare(spark, spec, overrides)
-    records = (stream.withWatermark("ingest_ts", dedup_delay)
-               .dropDuplicatesWithinWatermark(list(RECORD_KEY)))
+    records = stream
+    if dedup_delay:
+        records = records.withWatermark("ingest_ts", dedup_delay).dropDuplicatesWithinWatermark(list(RECORD_KEY))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds two outputs (and a random function must give both the
         # same draw), so it is computed once.  Batches without records (those
         # run only to advance the watermark) write nothing.
+        if not dedup_delay:
+            batch = distinct_records(batch)
         batch = batch.persist()
         try:
             if batch.isEmpty():

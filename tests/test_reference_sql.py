@@ -33,3 +33,20 @@ def test_matches_reference(spark, name, scale):
         # The messages are also equal as text: same key order, same number forms.
         exact = diff(rows_of_spark(df, cols), rows_of_duck(duck(folder), REFERENCE_SQL[name], cols))
         assert not exact, f"{name} at {scale} (as text): {exact}"
+
+
+@pytest.mark.parametrize("name", ["sql_aggregate", "sql_collection_functions", "sql_project_filter", "json_decode"])
+def test_matches_reference_without_ansi(spark, name):
+    """The jobs do not depend on the session's ANSI setting."""
+    from conftest import data_root
+    import os
+
+    folder = os.path.join(data_root(), "sf0.01")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = JOBS[name](spark, folder)
+        got = rows_of_spark(df, df.columns)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    want = rows_of_duck(duck(folder), REFERENCE_SQL[name], df.columns)
+    assert not diff(got, want)
