@@ -79,4 +79,5 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "activity_user_totals_job": jobs.activity_user_totals_job,
     "sql_sliding_buckets": conformance.sql_sliding_buckets,
     "endpoint_health": http.endpoint_health,
+    "undeclared_keys": messages.undeclared_keys,
 }

@@ -192,3 +192,14 @@ def udf_multi_arg(spark: SparkSession, folder: str) -> DataFrame:
         "select kafka_partition, msg_offset, joinargs(user, try_element_at(attrs, 'channel'), "
         "try_element_at(try_element_at(items, 1), 'sku')) as joined from source",
     )
+
+
+def undeclared_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Schema drift of the profile topic: every top-level key seen in its JSON
+    object messages, whether the declared schema has it (exactly, case
+    included), and how many messages carry it."""
+    declared = [n for n, _ in PROFILE_SCHEMA]
+    recs = records(spark, folder, INBOUND)
+    keys = recs.select(F.explode(F.json_object_keys("value")).alias("key"))
+    return (keys.groupBy("key").agg(F.count(F.lit(1)).alias("messages"))
+            .select("key", F.col("key").isin(declared).alias("declared"), "messages"))

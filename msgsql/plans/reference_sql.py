@@ -437,6 +437,13 @@ SELECT m AS method, host, path, count(*) AS requests, count(status) AS answered,
        count(*) FILTER (WHERE endpoint_id IS NULL) AS unrouted
 FROM answered GROUP BY ALL"""
 
+TOP_LEVEL_KEYS = """
+SELECT key, key IN ('name', 'age', 'score') AS declared, count(*) AS messages
+FROM (SELECT unnest(json_keys(value::JSON)) AS key
+      FROM (SELECT DISTINCT * FROM inbound_messages)
+      WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT')
+GROUP BY key"""
+
 # Job name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
     "kafka_source": CAPTURED_RECORDS,
@@ -495,4 +502,5 @@ REFERENCE_SQL: dict[str, str] = {
     "bad_message_quarantine": UNUSABLE_MESSAGES,
     "sql_sliding_buckets": SLIDING_TEN_MINUTE_WINDOWS,
     "endpoint_health": ENDPOINT_HEALTH,
+    "undeclared_keys": TOP_LEVEL_KEYS,
 }
