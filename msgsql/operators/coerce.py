@@ -63,24 +63,25 @@ def _numeric_text(v: Column, kind: Column) -> Column:
     )
 
 
-def to_integral(v: Column, sql_type: str = "int") -> Column:
+def to_integral(v: Column, sql_type: str = "int", kind: Column | None = None) -> Column:
     """Integer rule for ``int`` (``sql_type='int'``) or ``long`` (``'bigint'``)."""
     # Text to a wide decimal, then a truncating cast that is null out of range.
     # (Reading the number through its text is faster than a variant cast.)
-    return _numeric_text(v, json_kind(v)).try_cast(_WIDE_DECIMAL).try_cast(sql_type)
+    kind = json_kind(v) if kind is None else kind
+    return _numeric_text(v, kind).try_cast(_WIDE_DECIMAL).try_cast(sql_type)
 
 
-def to_int(v: Column) -> Column:
-    return to_integral(v, "int")
+def to_int(v: Column, kind: Column | None = None) -> Column:
+    return to_integral(v, "int", kind)
 
 
-def to_long(v: Column) -> Column:
-    return to_integral(v, "bigint")
+def to_long(v: Column, kind: Column | None = None) -> Column:
+    return to_integral(v, "bigint", kind)
 
 
-def to_fractional(v: Column, sql_type: str = "double") -> Column:
+def to_fractional(v: Column, sql_type: str = "double", kind: Column | None = None) -> Column:
     """Number rule for ``double`` or ``float``: numbers or numeric text, else null."""
-    kind = json_kind(v)
+    kind = json_kind(v) if kind is None else kind
     txt = F.when(kind == "number", _as_text(v)).when(
         kind == "string", F.regexp_replace(_as_text(v), ",", "")
     )
@@ -90,16 +91,16 @@ def to_fractional(v: Column, sql_type: str = "double") -> Column:
     return F.when(ok, txt.try_cast("double")).try_cast(sql_type)
 
 
-def to_double(v: Column) -> Column:
-    return to_fractional(v, "double")
+def to_double(v: Column, kind: Column | None = None) -> Column:
+    return to_fractional(v, "double", kind)
 
 
-def to_float(v: Column) -> Column:
-    return to_fractional(v, "float")
+def to_float(v: Column, kind: Column | None = None) -> Column:
+    return to_fractional(v, "float", kind)
 
 
-def to_boolean(v: Column) -> Column:
-    kind = json_kind(v)
+def to_boolean(v: Column, kind: Column | None = None) -> Column:
+    kind = json_kind(v) if kind is None else kind
     low = F.lower(F.trim(_as_text(v)))
     return (
         F.when(kind == "boolean", F.try_variant_get(v, "$", "boolean"))
@@ -108,8 +109,8 @@ def to_boolean(v: Column) -> Column:
     )
 
 
-def to_date(v: Column) -> Column:
-    kind = json_kind(v)
+def to_date(v: Column, kind: Column | None = None) -> Column:
+    kind = json_kind(v) if kind is None else kind
     txt = _as_text(v)
     from_text = F.coalesce(
         F.when(txt.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(txt, "yyyy-MM-dd")),
@@ -177,6 +178,10 @@ def to_null(v: Column) -> Column:
     return F.lit(None).cast("void")
 
 
+# Tokens whose rule depends on the JSON kind of the value itself; the kind can
+# be computed once beforehand and passed in.
+SCALAR_TOKENS = ("int", "long", "double", "float", "boolean", "date")
+
 # Token -> rule over a variant value.  ``string`` is absent on purpose: text
 # fields are read directly by the JSON parser, which keeps nested values as
 # their original compact text.

@@ -75,16 +75,35 @@ def message_kind(value: Column, parsed: Column) -> Column:
     )
 
 
-def field_value(parsed: Column, name: str, token: str) -> Column:
-    """Typed value of one declared field from the parsed struct."""
+def field_value(parsed: Column, name: str, token: str, kind: Column | None = None) -> Column:
+    """Typed value of one declared field from the parsed struct.
+
+    ``kind`` is the field's JSON kind when it was computed beforehand.
+    """
     if token == "null":
         return F.lit(None).cast("void")
     raw = parsed[name]
     if token == "string":
         return raw
+    if kind is not None and token in coerce.SCALAR_TOKENS:
+        return coerce.RULES[token](raw, kind)
     return coerce.RULES[token](raw)
 
 
+def _with_kinds(parsed: DataFrame, fields: list[tuple[str, str]]) -> tuple[DataFrame, dict[str, Column]]:
+    """Add each scalar field's JSON kind as a column of its own.
+
+    The rules consult the kind several times; as a column it is computed once
+    per row, and the generated code stays small.
+    """
+    p = F.col(PARSED)
+    kinds = {n: f"__kind_{i}" for i, (n, t) in enumerate(fields) if t in coerce.SCALAR_TOKENS}
+    if not kinds:
+        return parsed, {}
+    out = parsed.select("*", *[coerce.json_kind(p[n]).alias(c) for n, c in kinds.items()])
+    return out, {n: F.col(c) for n, c in kinds.items()}
+
+
 def field_fails(parsed: Column, name: str, token: str, typed: Column) -> Column:
     """True when a required field is missing, JSON null or does not convert."""
     if token == "null":
@@ -113,20 +132,30 @@ def decode(df: DataFrame, schema, mode: str = "permissive", value_col: str = "va
     """
     fields = _schema(schema)
     mode = (mode or "strict").lower()
-    parsed = _parsed_frame(df, fields, value_col)
+    if mode not in ("strict", "permissive"):
+        raise ValueError(f"unknown decode mode {mode!r}")
+    parsed, kinds = _with_kinds(_parsed_frame(df, fields, value_col), fields)
     p = F.col(PARSED)
-    typed = {n: field_value(p, n, t) for n, t in fields}
+    typed = {n: field_value(p, n, t, kinds.get(n)) for n, t in fields}
+    extra = []
+    if with_kind:
+        extra.append(message_kind(F.col(value_col), p).alias("message_kind"))
     if mode == "strict":
         bad = message_kind(F.col(value_col), p) != "object"
         for n, t in fields:
             bad = bad | field_fails(p, n, t, typed[n])
-        message = F.concat(F.lit("strict decoding rejected a message: "),
-                           F.coalesce(F.col(value_col), F.lit("null")))
-        parsed = parsed.filter(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
-    elif mode != "permissive":
-        raise ValueError(f"unknown decode mode {mode!r}")
-    kind = [message_kind(F.col(value_col), p).alias("message_kind")] if with_kind else []
-    return parsed.select(*[F.col(k) for k in keep], *[typed[n].alias(n) for n, _ in fields], *kind)
+        extra.append(bad.alias("__rejected"))
+    # The typed fields are bound by a generator too: a filter on them (from the
+    # job's SQL) then reads the bound values instead of repeating the coercion.
+    row = F.struct(*[typed[n].alias(n) for n, _ in fields], *extra)
+    out = parsed.select(*[F.col(k) for k in keep], F.col(value_col).alias("__value"), F.inline(F.array(row)))
+    if mode == "strict":
+        message = F.concat(F.lit("strict decoding rejected a message: "), F.coalesce(F.col("__value"), F.lit("null")))
+        out = out.filter(F.when(F.col("__rejected"), F.raise_error(message)).otherwise(F.lit(True)))
+    cols = [F.col(k) for k in keep] + [F.col(f"`{n}`") for n, _ in fields]
+    if with_kind:
+        cols.append(F.col("message_kind"))
+    return out.select(*cols)
 
 
 def rejections(df: DataFrame, schema, value_col: str = "value",
