@@ -145,10 +145,8 @@ def decode(df: DataFrame, schema, mode: str = "permissive", value_col: str = "va
         for n, t in fields:
             bad = bad | field_fails(p, n, t, typed[n])
         extra.append(bad.alias("__rejected"))
-    # The typed fields are bound by a generator too: a filter on them (from the
-    # job's SQL) then reads the bound values instead of repeating the coercion.
-    row = F.struct(*[typed[n].alias(n) for n, _ in fields], *extra)
-    out = parsed.select(*[F.col(k) for k in keep], F.col(value_col).alias("__value"), F.inline(F.array(row)))
+    out = parsed.select(*[F.col(k) for k in keep], F.col(value_col).alias("__value"),
+                        *[typed[n].alias(n) for n, _ in fields], *extra)
     if mode == "strict":
         message = F.concat(F.lit("strict decoding rejected a message: "), F.coalesce(F.col("__value"), F.lit("null")))
         out = out.filter(F.when(F.col("__rejected"), F.raise_error(message)).otherwise(F.lit(True)))
