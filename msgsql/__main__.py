@@ -20,11 +20,11 @@ import sys
 from pyspark.sql import SparkSession
 
 from msgsql.plans.catalog import JOBS
-from msgsql.plans.jobs import job_rows, job_spec_validation
+from msgsql.plans.jobs import job_spec, job_spec_validation
 from msgsql.sources.sinks import FolderSink, KafkaSink
 from msgsql.sources.streams import capture_stream, kafka_stream
 from msgsql.sources.tables import TOPIC_TABLES
-from msgsql.spec import spec_from_row
+from msgsql.spec import SpecError
 from msgsql.streaming.runner import run_stream
 
 
@@ -68,11 +68,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.cmd == "check":
         job_spec_validation(spark, args.settings).show(truncate=False)
         return 0
-    rows = [r for r in job_rows(spark, args.settings) if r["job_name"] == args.job_name]
-    if not rows:
-        print(f"no job named {args.job_name}", file=sys.stderr)
+    try:
+        spec = job_spec(spark, args.settings, args.job_name)
+    except SpecError as exc:
+        print(exc, file=sys.stderr)
         return 2
-    spec = spec_from_row(rows[0])
     if args.servers:
         source = kafka_stream(spark, args.servers, spec.source_topic, spec.group_id)
         sink = FolderSink(args.output) if args.output else KafkaSink(args.servers, spec.sink_topic)

@@ -96,10 +96,6 @@ def parse_schema(text: str | dict | list) -> list[tuple[str, str]]:
     return pairs
 
 
-def struct_type(schema: list[tuple[str, str]]) -> T.StructType:
-    return T.StructType([T.StructField(n, TYPE_TOKENS[t], True) for n, t in schema])
-
-
 def return_type(token: str | None) -> str:
     """SQL type name of a declared function return type; unknown means string."""
     if token is None:
