@@ -243,4 +243,11 @@ def test_sink_projection(spark, folder):
     df = JOBS["sink_projection"](spark, folder)
     assert df.columns == ["user", "qty", "amount", "paid", "day", "attrs"]
     assert [f.dataType.simpleString() for f in df.schema] == ["string", "int", "double", "boolean", "date", "map<string,string>"]
-    assert df.count() == len(_records(folder, "activity_messages"))
+    # The same values as the single-purpose decoders (each checked against reference SQL).
+    key = ["kafka_partition", "msg_offset"]
+    parts = (JOBS["decode_scalars"](spark, folder)
+             .join(JOBS["decode_date"](spark, folder), key).join(JOBS["decode_maps"](spark, folder), key))
+    def rows(d):
+        return Counter((r.user, r.qty, r.amount, r.paid, r.day, tuple(sorted((r.attrs or {}).items())) if r.attrs else None)
+                       for r in d.collect())
+    assert rows(df) == rows(parts)
