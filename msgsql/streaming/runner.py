@@ -7,7 +7,8 @@ own, so the SQL sees one batch at a time and carries nothing across batches.
 
 Streaming runs keep their source positions and the record de-duplication state
 in a checkpoint, register functions once before the stream starts, and write
-each batch to a sink idempotently by batch id, so a stop and restart neither
+each batch to a sink idempotently by batch id.  A batch's positions are
+committed only after its output is written, so a stop and restart neither
 loses nor repeats output.
 
 Replaying a capture: records carry their arrival time, so a replay can cut the
