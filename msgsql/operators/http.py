@@ -20,6 +20,7 @@ from __future__ import annotations
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -96,12 +97,14 @@ def urllib_transport(method: str, url: str, body: str | None, headers: dict | No
 
 
 def http_enrich(df: DataFrame, transport_factory: Callable[[], Transport] = lambda: urllib_transport,
-                timeout: float = 10.0, keep: tuple[str, ...] = ()) -> DataFrame:
+                timeout: float = 10.0, keep: tuple[str, ...] = (), concurrency: int = 4) -> DataFrame:
     """Call each row's request (see ``request_columns``) and add status and response.
 
     ``transport_factory`` runs once per partition on the executor and returns
-    the function making one call.  Each call is bounded by ``timeout``
-    seconds and is not retried.
+    the function making one call (it must be safe to call from several
+    threads).  Each task keeps at most ``concurrency`` calls in flight; each
+    call is bounded by ``timeout`` seconds and is not retried.  Results keep
+    the rows' order.
     """
     req = request_columns(df)
     cols = list(keep) + ["request_method", "request_url", "request_body", "content_type", "sent_headers"]
@@ -111,17 +114,20 @@ def http_enrich(df: DataFrame, transport_factory: Callable[[], Transport] = lamb
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
-        for pdf in batches:
-            statuses, bodies = [], []
-            for m, u, b, ct, h in zip(pdf["request_method"], pdf["request_url"], pdf["request_body"],
-                                      pdf["content_type"], pdf["sent_headers"]):
-                hdrs = dict(h) if h is not None else {}
-                if ct is not None:
-                    hdrs["Content-Type"] = ct + "; charset=UTF-8"
-                status, text = transport(m, u, b, hdrs, timeout)
-                statuses.append(status)
-                bodies.append(text if text is not None else "")
-            yield pdf.assign(status=pd.array(statuses, dtype="Int32"), response=bodies)
+
+        def one(m, u, b, ct, h):
+            hdrs = dict(h) if h is not None else {}
+            if ct is not None:
+                hdrs["Content-Type"] = ct + "; charset=UTF-8"
+            return transport(m, u, b, hdrs, timeout)
+
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for pdf in batches:
+                results = list(pool.map(one, pdf["request_method"], pdf["request_url"], pdf["request_body"],
+                                        pdf["content_type"], pdf["sent_headers"]))
+                statuses = [st for st, _ in results]
+                bodies = [text if text is not None else "" for _, text in results]
+                yield pdf.assign(status=pd.array(statuses, dtype="Int32"), response=bodies)
 
     return req.mapInPandas(call, out_schema)
 

@@ -87,3 +87,19 @@ def test_service_table(spark):
     ], "endpoint_id int, method string, host string, path string, status int, reply string, io_error boolean")
     got = {r.req_id: (r.status, r.response) for r in service_table_enrich(df, ep).collect()}
     assert got == {1: (500, "err body"), 2: (None, ""), 3: (204, ""), 4: (None, "")}
+
+
+def test_enrich_keeps_row_order_with_concurrent_calls(spark):
+    import random
+    import time
+
+    def factory():
+        def transport(method, url, body, headers, timeout):
+            time.sleep(random.random() / 200)  # made-up service with uneven response times
+            return 200, url.rsplit("/", 1)[-1]
+        return transport
+
+    rows = [(i, "GET", f"http://h.invalid/{i}", None, None, None, None) for i in range(200)]
+    df = _requests(spark, rows).repartition(3)
+    out = http_enrich(df, factory, keep=("req_id",), concurrency=8).collect()
+    assert all(r.response == str(r.req_id) for r in out) and len(out) == 200
