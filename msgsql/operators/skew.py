@@ -1,11 +1,13 @@
 """Joining rows to per-key results when a few keys hold much of the data.
 
 ``join_per_key`` joins a large table of rows to a table with at most one row
-per key (per-key counts, means, latest states).  A shuffle join would send all
-rows of a hot key to one task.  Instead, keys whose count exceeds
-``hot_share`` of all rows are joined by broadcast.  There are at most
-``1 / hot_share`` such keys, a bound that does not grow with the data.  All
-other rows take an ordinary shuffle join, in which no key is outsized.
+per key (per-key counts, means, latest states).  A plain shuffle join would
+send all rows of a hot key to one task.  Here keys whose count exceeds
+``hot_share`` of all rows are hot; there are at most ``1 / hot_share`` of
+them, a bound that does not grow with the data.  Rows of a hot key are spread
+over ``salts`` sub-keys by a hash of the row, and the hot key's per-key row is
+repeated once per sub-key, so each sub-key joins in its own task.  The rows
+are read once and take one ordinary shuffle join.
 """
 
 from __future__ import annotations
@@ -14,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 0.001
+DEFAULT_SALTS = 64
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, count_col: str, how: str = "inner",
-                 hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+                 hot_share: float = DEFAULT_HOT_SHARE, salts: int = DEFAULT_SALTS) -> DataFrame:
     """``rows`` joined on ``key`` to ``per_key`` (one row per key).
 
     ``count_col`` in ``per_key`` is how many rows each key has; keys above
@@ -26,12 +29,16 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, count_col: str,
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    total = per_key.select(F.sum(F.col(count_col)) * F.lit(hot_share)).scalar()
-    hot = per_key.filter(F.col(count_col) > total)
-    marker = "__hot"
+    threshold = per_key.select(F.sum(F.col(count_col)) * F.lit(hot_share)).scalar()
     # At most 1 / hot_share keys can exceed the share: a fixed bound.
-    tagged = rows.join(F.broadcast(hot.withColumn(marker, F.lit(True))), key, "left")
-    hot_rows = tagged.filter(F.col(marker)).drop(marker)
-    cold_rows = tagged.filter(F.col(marker).isNull()).select(*rows.columns)
-    cold = cold_rows.join(per_key, key, how)
-    return hot_rows.unionByName(cold)
+    hot = per_key.filter(F.col(count_col) > threshold).select(key, F.lit(True).alias("__hot"))
+    salt = "__salt"
+    # A hash of the whole row picks the sub-key, so a retried task picks the same.
+    row_salt = F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]),
+                                             F.lit(salts))).otherwise(F.lit(0))
+    salted_rows = rows.join(F.broadcast(hot), key, "left").withColumn(salt, row_salt).drop("__hot")
+    copies = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_keys = (per_key.join(F.broadcast(hot), key, "left")
+                   .withColumn(salt, F.explode(copies)).drop("__hot"))
+    joined = salted_rows.join(salted_keys, [key, salt], how).drop(salt)
+    return joined.select(*rows.columns, *[c for c in per_key.columns if c != key])

@@ -58,4 +58,4 @@ def test_join_per_key_splits_hot_keys(spark):
     inner = join_per_key(rows, per_key, "k", "n", hot_share=0.2)
     assert inner.count() == rows.filter("k is not null").count()
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    assert "__salt" in plan
