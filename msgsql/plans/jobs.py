@@ -247,13 +247,26 @@ def job_run(spark: SparkSession, folder: str, streaming: bool = False) -> DataFr
                 n = spark.read.text(out_path).count()
                 entry.update(status="ok", output_rows=n, output_path=out_path, error=None)
             except Exception as exc:  # report the failure of this job and go on with the next
-                entry.update(status="failed", error=str(exc).splitlines()[0][:500])
+                entry.update(status="failed", error=_error_summary(exc))
         report.append(entry)
     schema = ("job_name string, valid boolean, status string, output_rows bigint, "
               "output_path string, error string")
     return spark.createDataFrame([Row(**r) for r in report], schema)
 
 
+def _error_summary(exc: Exception) -> str:
+    """The line of an error that says what went wrong, not where.
+
+    Streams wrap a batch's failure in their own error; the cause (such as a
+    record strict decoding rejected) is further down the message.
+    """
+    lines = [ln.strip() for ln in str(exc).splitlines() if ln.strip()]
+    for ln in lines:
+        if "USER_RAISED_EXCEPTION" in ln or "rejected a message" in ln:
+            return ln[:500]
+    return (lines[0] if lines else type(exc).__name__)[:500]
+
+
 def _run_job_stream(spark: SparkSession, folder: str, spec: JobSpec, out_path: str, quarantine_path: str,
                     checkpoint: str) -> None:
     query = run_stream(spark, spec, capture_stream(spark, folder, TOPIC_TABLES[spec.source_topic]),
