@@ -83,3 +83,12 @@ def test_round_trip_property(spark, rows):
     got = {r.rid: json.loads(r.value) for r in again.collect()}
     for i, r in enumerate(rows):
         assert got[i] == r
+
+
+def test_field_names_with_dots_and_spaces(spark):
+    schema = '{"a.b": "int", "x y": "string", "c-d": "array<int>"}'
+    df = spark.createDataFrame([('{"a.b": "7", "x y": "z", "c-d": [1], "a": {"b": 9}}',)], "value string")
+    decoded = decode(df, schema)
+    assert decoded.columns == ["a.b", "x y", "c-d"]
+    out = encode(decoded, schema).collect()[0].value
+    assert json.loads(out) == {"a.b": 7, "x y": "z", "c-d": [1]}
