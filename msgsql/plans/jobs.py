@@ -102,7 +102,7 @@ MAX_JOBS = 10_000
 
 
 def job_rows(spark: SparkSession, folder: str) -> list[dict]:
-    """The settings rows, on the driver (jobs are planned there)."""
+    """The settings rows, on the Spark driver (jobs are planned there)."""
     df = read_table(spark, folder, JOB_SPECS)
     rows = df.limit(MAX_JOBS + 1).collect()
     if len(rows) > MAX_JOBS:
