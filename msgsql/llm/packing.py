@@ -51,10 +51,12 @@ class WordTokenizer:
         self.size = np.zeros(1024, np.int64)
         self.pool, self.used = np.zeros(4096, np.uint32), 0
 
+    def encoded(self, words: list[bytes]) -> list[list[int]]:
+        return [x.ids for x in self.library.encode_batch([w.decode() for w in words], add_special_tokens=False)]
+
     def learn(self, words: list[bytes]) -> None:
-        found = self.library.encode_batch([w.decode() for w in words], add_special_tokens=False)
-        for word, x in zip(words, found, strict=True):
-            i, ids = len(self.number), x.ids
+        for word, ids in zip(words, self.encoded(words), strict=True):
+            i = len(self.number)
             if i == len(self.first):
                 self.first, self.size = np.resize(self.first, 2 * i), np.resize(self.size, 2 * i)
             while self.used + len(ids) > len(self.pool):
@@ -64,7 +66,9 @@ class WordTokenizer:
             self.used += len(ids)
 
     def ids(self, text: bytes) -> np.ndarray:
-        words = text.split()  # at ASCII white space
+        return self.ids_of(text.split())  # at ASCII white space
+
+    def ids_of(self, words: list[bytes]) -> np.ndarray:
         if len(self.number) > MAX_WORDS:
             self.reset()
         get = self.number.get
