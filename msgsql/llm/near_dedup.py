@@ -28,7 +28,7 @@ TUPLE_HASHES = 3
 SIMILARITY = 80
 
 _RANDOM = np.random.default_rng(20_240_229).integers(1, 1 << 63, 200, np.uint64) * np.uint64(2) + np.uint64(1)
-_FACTORS, _PLACES = _RANDOM[:100], _RANDOM[100:]
+FACTORS, PLACES = _RANDOM[:100], _RANDOM[100:]
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +42,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndar
     left = np.repeat(first[1:], runs) - at  # words from here to the text's end
     total = np.zeros(len(at), np.uint64)
     for i in range(width):
-        total += np.where(left > i, spare[at + i] * _PLACES[i], np.uint64(i + 1))
+        total += np.where(left > i, spare[at + i] * PLACES[i], np.uint64(i + 1))
     return mixed(total), begins
 
 
@@ -72,11 +72,11 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 lowest = np.zeros((2 * half, n), np.uint64)
                 if len(some):
                     for k in range(2 * half):
-                        lowest[k, some] = np.minimum.reduceat(found * _FACTORS[k], first[some])
+                        lowest[k, some] = np.minimum.reduceat(found * FACTORS[k], first[some])
                 tuples = np.zeros((2 * TUPLES, n), np.uint64)
                 for t in range(2 * TUPLES):
                     for k in range(TUPLE_HASHES):
-                        tuples[t] += lowest[t * TUPLE_HASHES + k] * _PLACES[k]
+                        tuples[t] += lowest[t * TUPLE_HASHES + k] * PLACES[k]
                     tuples[t] = mixed(tuples[t] + np.uint64(t))
                 lists = [pa.FixedSizeListArray.from_arrays(pa.array(np.ascontiguousarray(part.T).ravel().view(np.int64)), TUPLES).cast(pa.list_(pa.int64()))
                          for part in (tuples[:TUPLES], tuples[TUPLES:])]
