@@ -180,13 +180,30 @@ def with_quality(docs: DataFrame, field: LineField, key: str = "doc_id", text: s
     return rows.mapInArrow(score, f"key {rows.schema['key'].dataType.simpleString()}, score double").withColumnRenamed("key", key)
 
 
+def without_bad(docs: DataFrame, field: LineField, text: str = "text") -> DataFrame:
+    """The rows whose quality is at least one half, with all their columns."""
+    model = docs.sparkSession.sparkContext.broadcast(field)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [model.value.score(found) for _, found in features_of(pa.RecordBatch.from_arrays([texts], ["text"]))]
+        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
+
+    return docs.where(score(F.coalesce(text, F.lit(""))) >= 0.5)
+
+
 def held_out(key: str = "doc_id"):
     """A third of all documents, chosen by a hash of their key: no model learns from them."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
 
 
+def learn_from_labels(docs: DataFrame, labels: DataFrame) -> LineField:
+    """Learns from the labelled documents that aren't held out."""
+    return learn_quality(docs.where(~held_out()).join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id").select("doc_id", "text", "label"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones that aren't held out."""
-    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    field = learn_quality(docs.where(~held_out()).join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id").select("doc_id", "text", "label"))
-    return with_quality(docs, field).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    docs = read_table(spark, folder, "documents")
+    scored = with_quality(docs, learn_from_labels(docs, read_table(spark, folder, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

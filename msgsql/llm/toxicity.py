@@ -98,24 +98,36 @@ def telling_terms(labelled: DataFrame, key: str = "doc_id") -> list[int]:
     return sorted(r["term"] for r in best.orderBy(F.desc("gain"), "term").limit(MAX_TERMS).collect())
 
 
+class TermFinder:
+    """Finds the telling terms in texts."""
+
+    def __init__(self, terms: list[int]):
+        terms = np.array(terms, np.int64).view(np.uint64)
+        self.place = np.argsort(terms)
+        self.ordered = terms[self.place]
+
+    def counts(self, texts: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """For blocks of rows: the terms' numbers, how often each occurs, and where each row's begin."""
+        size = len(self.ordered)
+        for rows, data, offsets in text_blocks(texts):
+            words, first = word_hashes(data, offsets, NOT_ALPHANUMERIC)
+            hits, at = np.zeros(0, np.int64), np.searchsorted(self.ordered, words)
+            if size:
+                hits = np.flatnonzero(self.ordered[np.minimum(at, size - 1)] == words)
+            owner = np.searchsorted(first, hits, "right") - 1
+            both, times = np.unique(owner * size + self.place[at[hits]], return_counts=True)
+            owner, term = np.divmod(both, max(1, size))
+            yield rows, term, times, np.searchsorted(owner, np.arange(len(offsets)))
+
+
 def term_counts(docs: DataFrame, terms: list[int], key: str = "doc_id") -> DataFrame:
     """``key``, and the numbers and counts of the ``terms`` in every row's whole ``text``."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.array(terms, np.int64).view(np.uint64))  # MAX_TERMS at most
+    finder = docs.sparkSession.sparkContext.broadcast(TermFinder(terms))  # MAX_TERMS at most
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ordered = np.sort(shared.value)
-        place = np.argsort(shared.value)
         for batch in batches:
-            for rows, data, offsets in text_blocks(batch):
-                words, first = word_hashes(data, offsets, NOT_ALPHANUMERIC)
-                n = len(offsets) - 1
-                at = np.searchsorted(ordered, words)
-                hits = np.flatnonzero(ordered[np.minimum(at, len(ordered) - 1)] == words) if len(ordered) else at[:0]
-                owner = np.searchsorted(first, hits, "right") - 1
-                both, times = np.unique(owner * len(ordered) + place[at[hits]], return_counts=True)
-                owner, term = np.divmod(both, max(1, len(ordered)))
-                cuts = pa.array(np.searchsorted(owner, np.arange(n + 1)).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(cuts, pa.array(x.astype(np.int32))) for x in (term, times)]
+            for rows, term, times, first in finder.value.counts(batch):
+                lists = [pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(x.astype(np.int32))) for x in (term, times)]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[rows], *lists], ["key", "terms", "times"])
 
     rows = docs.select(docs[key].alias("key"), "text")
@@ -146,6 +158,8 @@ class ExampleIndex:
 
     def nearest(self, terms: np.ndarray, times: np.ndarray, k: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of the highest cosine above 0, and the cosines; of equals, the first ones."""
+        if not len(terms):
+            return np.zeros(0, np.int64), np.zeros(0)
         query = (1 + np.log(times)) * self.idf[terms]
         query = query / np.sqrt((query ** 2).sum())
         bound = query @ self.most[terms]
@@ -175,31 +189,39 @@ class ExampleIndex:
         return float((weight @ self.labels[best] + PRIOR * self.prior) / (weight.sum() + PRIOR)) if len(best) else float(self.prior)
 
 
-def with_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``key``, ``score`` (0 to 1) and ``evidence`` (the nearest examples) of every row's whole ``text``.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most: int = TRAINING_DOCUMENTS) -> tuple[list[int], ExampleIndex, DataFrame]:
+    """The telling terms, the index of labelled examples, and the terms' counts in all documents.
 
     ``labels`` has ``key`` and ``label`` (1 is toxic) of the documents to learn from; rows without a label are left out.
-    Null and empty texts score as examples without any telling term do.
+    How rare a term is follows from all documents.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
+    shared_dir(docs.sparkSession)
     labels = labels.where("label in (0, 1)").select(key, F.col("label").cast("int").alias("label"))
     chosen = docs.select(key, "text").join(labels, key).orderBy(F.xxhash64(key)).limit(most).checkpoint()
     terms = telling_terms(chosen, key)
     found = term_counts(docs, terms, key).checkpoint()
     seen = {r["term"]: r["count"] for r in found.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}  # MAX_TERMS at most
-    idf = np.array([np.log((found.count() + 1) / (seen.get(i, 0) + 1)) + 1e-3 for i in range(len(terms))])
-    examples = found.join(chosen.select(key, "label"), key).orderBy(key).collect()
-    index = spark.sparkContext.broadcast(ExampleIndex(*([r[c] for r in examples] for c in (key, "label", "terms", "times")), idf))  # of `most` documents
+    total = found.count()
+    idf = np.array([np.log((total + 1) / (seen.get(i, 0) + 1)) + 1e-3 for i in range(len(terms))])
+    examples = found.join(chosen.select(key, "label"), key).orderBy(key).collect()  # `most` at most
+    return terms, ExampleIndex(*([r[c] for r in examples] for c in (key, "label", "terms", "times")), idf), found
+
+
+def with_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """``key``, ``score`` (0 to 1) and ``evidence`` (the nearest examples) of every row's whole ``text``.
+
+    Null and empty texts score as examples without any telling term do. See ``learn_toxicity`` for ``labels``.
+    """
+    _, examples, found = learn_toxicity(docs, labels, key, most)
+    index = docs.sparkSession.sparkContext.broadcast(examples)
     kind = docs.schema[key].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = index.value
-        none = np.zeros(0, np.int64), np.zeros(0)
         for batch in batches:
             scores, evidence = [], []
             for terms, times in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                best, cosines = known.nearest(np.array(terms), np.array(times)) if terms else none
+                best, cosines = known.nearest(np.array(terms, np.int64), np.array(times, np.int64))
                 scores.append(known.vote(best, cosines))
                 evidence.append([{"example": k, "cosine": c, "label": int(y)} for k, c, y in zip(known.keys[best].tolist(), cosines.tolist(), known.labels[best], strict=True)])
             kinds = pa.list_(pa.struct([("example", batch.schema.field(0).type), ("cosine", pa.float64()), ("label", pa.int32())]))
@@ -208,6 +230,22 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most:
     return found.mapInArrow(score, f"`{key}` {kind}, score double, evidence array<struct<example: {kind}, cosine: double, label: int>>")
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """The rows that score below ``TOXIC``, with all their columns."""
+    terms, examples, _ = learn_toxicity(docs, labels, key, most)
+    model = docs.sparkSession.sparkContext.broadcast((TermFinder(terms), examples))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        finder, index = model.value
+        out = [index.vote(*index.nearest(term[a:b], times[a:b]))
+               for _, term, times, first in finder.counts(pa.RecordBatch.from_arrays([texts], ["text"]))
+               for a, b in zip(first[:-1], first[1:], strict=True)]
+        return pa.array(out, pa.float64())
+
+    return docs.where(score(F.coalesce("text", F.lit(""))) < TOXIC)
+
+
 def training_labels(labels: DataFrame) -> DataFrame:
     return labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
 
