@@ -9,6 +9,7 @@ those of the same length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,16 +27,19 @@ VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
 
-#: Words whose ids a worker remembers; it starts afresh beyond that. Bounds memory to about 200 MB.
-MAX_WORDS = 700_000
+#: Words whose ids a worker remembers; it starts afresh beyond that. Bounds memory to about 250 MB.
+MAX_WORDS = 1_000_000
+#: Punctuation that ends a word.
+LAST_SIGNS = re.compile(rb"(?<=[a-z0-9])[!-/:-@\[-`{-~]+(?=\s|$)")
 #: Documents of one length are ranked in this many parts.
 RANK_PARTS = 1024
 
 
 class WordTokenizer:
-    """Token ids of texts for a tokenizer that never joins what white space parts.
+    """Token ids of texts for a tokenizer that ignores case and never joins what white space parts.
 
-    Such a tokenizer gives a text the ids of its words, one after another, so each word is looked up once.
+    Such a tokenizer gives a text the ids of its words, one after another, so each word is looked up once. It parts
+    letters from punctuation too, so that a word is the same one before a comma.
     """
 
     def __init__(self, path: str):
@@ -66,6 +70,9 @@ class WordTokenizer:
             self.used += len(ids)
 
     def ids(self, text: bytes) -> np.ndarray:
+        text = text.lower()
+        if b"<|" not in text:  # else a special token's string might be cut
+            text = LAST_SIGNS.sub(rb" \g<0>", text)
         return self.ids_of(text.split())  # at ASCII white space
 
     def ids_of(self, words: list[bytes]) -> np.ndarray:
