@@ -8,6 +8,8 @@ share a key are candidates, and only their full sets of shingles decide on a lin
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from msgsql.sources.tables import read_table
 #: practically all that share more.
 TUPLES = 10
 TUPLE_HASHES = 3
+#: 64-bit numbers in a set's parity sketch.
+PARITY = 16
 #: Links need this share of common shingles, in percent.
 SIMILARITY = 80
 
@@ -56,7 +60,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Of columns ``id`` and ``text``: ``id``, ``n_shingles``, a 128-bit name of the set, and both collections."""
+    """Of columns ``id`` and ``text``: ``id``, ``n_shingles``, a 128-bit name of the set, both collections and a parity sketch.
+
+    The sketch has a bit for each of 1024 groups of shingles: whether the set has an odd number of them. Two sets differ
+    in at least as many shingles as their sketches differ in bits.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         half = TUPLES * TUPLE_HASHES
@@ -64,10 +72,11 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
             for rows, data, offsets in text_blocks(batch):
                 found, first = shingles(data, offsets, width)
                 n = len(first) - 1
-                sizes, names = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
+                sizes, names, odd = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64), np.zeros((n, 64 * PARITY), np.uint8)
                 for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
                     one = np.unique(found[a:b])
                     sizes[i], names[i] = len(one), (one.sum(dtype=np.uint64), mixed(one).sum(dtype=np.uint64))
+                    odd[i] = np.bincount((one % np.uint64(64 * PARITY)).astype(np.int64), minlength=64 * PARITY) & 1
                 some = np.flatnonzero(sizes)
                 lowest = np.zeros((2 * half, n), np.uint64)
                 if len(some):
@@ -78,13 +87,13 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                     for k in range(TUPLE_HASHES):
                         tuples[t] += lowest[t * TUPLE_HASHES + k] * PLACES[k]
                     tuples[t] = mixed(tuples[t] + np.uint64(t))
-                lists = [pa.FixedSizeListArray.from_arrays(pa.array(np.ascontiguousarray(part.T).ravel().view(np.int64)), TUPLES).cast(pa.list_(pa.int64()))
-                         for part in (tuples[:TUPLES], tuples[TUPLES:])]
+                lists = [pa.FixedSizeListArray.from_arrays(pa.array(np.ascontiguousarray(part).ravel().view(np.int64)), part.shape[1]).cast(pa.list_(pa.int64()))
+                         for part in (tuples[:TUPLES].T, tuples[TUPLES:].T, np.packbits(odd, axis=1).view(np.int64))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[rows], pa.array(sizes), *(pa.array(c.copy().view(np.int64)) for c in names.T), *lists],
-                    ["id", "n_shingles", "name_1", "name_2", "left", "right"])
+                    ["id", "n_shingles", "name_1", "name_2", "left", "right", "parity"])
 
-    return docs.mapInArrow(sign, "id long, n_shingles long, name_1 long, name_2 long, left array<long>, right array<long>")
+    return docs.mapInArrow(sign, "id long, n_shingles long, name_1 long, name_2 long, left array<long>, right array<long>, parity array<long>")
 
 
 def similar(pairs: DataFrame, docs: DataFrame, width: int, similarity: int) -> DataFrame:
@@ -119,7 +128,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
     signed = stored(signatures(docs, width), "signatures")
     # One document stands for all with the same set.
     sets = signed.where("n_shingles > 0").groupBy("name_1", "name_2").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("left").alias("left"), F.first("right").alias("right"))
+        F.min("id").alias("id"), F.first("n_shingles").alias("n"), *(F.first(c).alias(c) for c in ("left", "right", "parity")))
     keys = sets.select("id", "n", F.explode("left").alias("x"), "right").select("id", "n", "x", F.explode("right").alias("y"))
     same = Window.partitionBy("bucket")
     members = keys.select("id", "n", F.xxhash64("x", "y").alias("bucket")).withColumns(
@@ -134,13 +143,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
     tested = similar(pairs, docs, width, similarity).checkpoint()
     links = tested.where("linked").select("a", "b")
     parts = connected_components(links)
-    # Where that failed, the document may still be linked with others there: all that aren't in its component yet.
+    # Where that failed, the document may still be linked with others there: all that aren't in its component yet, but for
+    # those whose parity sketches already differ in more bits than linked sets may differ in shingles.
     placed = with_component(members.select("bucket", "id", "n"), parts, "id")
-    apart = members.where((F.col("id") > F.col("center"))).select("id", F.col("center").alias("to")).distinct()
+    apart = members.where(F.col("id") > F.col("center")).select("id", F.col("center").alias("to")).distinct()
     apart = with_component(apart, parts, "id").join(parts.select(F.col("id").alias("to"), F.col("component").alias("there")), "to", "left")
     apart = apart.where(F.col("component") != F.coalesce("there", "to")).select("id").distinct()
-    open_rows = placed.join(apart, "id", "left_semi").select("bucket", F.col("id").alias("id_2"), F.col("n").alias("n_2"), F.col("component").alias("component_2"))
-    rest = placed.join(open_rows, "bucket").where((F.col("component") != F.col("component_2")) & alike_in_size("n", "n_2"))
+    placed = placed.join(sets.select("id", *(F.col("parity")[i].alias(f"odd_{i}") for i in range(PARITY))), "id")
+    open_rows = placed.join(apart, "id", "left_semi")
+    open_rows = open_rows.select("bucket", *(F.col(c).alias(f"{c}_2") for c in open_rows.columns if c != "bucket"))
+    differ = reduce(add, (F.bit_count(F.col(f"odd_{i}").bitwiseXOR(F.col(f"odd_{i}_2"))) for i in range(PARITY)))
+    near = (100 + similarity) * differ <= (100 - similarity) * (F.col("n") + F.col("n_2"))
+    rest = placed.join(open_rows, (placed.bucket == open_rows.bucket) & (F.col("component") != F.col("component_2")) & alike_in_size("n", "n_2") & near)
     rest = rest.select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
     more = similar(rest, docs, width, similarity).where("linked").select("a", "b").checkpoint()
     components = connected_components(parts.select("id", "component").union(more))
