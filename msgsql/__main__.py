@@ -84,8 +84,8 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     # A topic under a checkpoint delivers each offset once; a capture folder
     # may hold redelivered copies across files.
-    delay = None if args.servers else "1 hour"
-    query = run_stream(spark, spec, source, sink, args.checkpoint, available_now=args.once, dedup_delay=delay)
+    query = run_stream(spark, spec, source, sink, args.checkpoint, available_now=args.once, 
+                       across_batches=not args.servers)
     query.awaitTermination()
     return 0 if query.exception() is None else 1
 

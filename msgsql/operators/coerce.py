@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 # truncating cast that follows exact for any fraction a producer writes.
 _WIDE_DECIMAL = "decimal(38,18)"
 
-_TRUE_TEXT = ["true", "1", "y", "t"]
-_FALSE_TEXT = ["false", "0", "n", "f"]
+_TRUE_TEXT = ["true", "1", "Y", "T"]
+_FALSE_TEXT = ["false", "0", "N", "F"]
 
 
 def json_kind(v: Column) -> Column:
@@ -88,7 +88,8 @@ def to_fractional(v: Column, sql_type: str = "double", kind: Column | None = Non
     # Only plain decimal or exponent notation counts as a number; words such as
     # NaN or Infinity that a double cast would accept are other text.
     ok = txt.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
-    return F.when(ok, txt.try_cast("double")).try_cast(sql_type)
+    number = F.when(ok, txt.try_cast("double")).try_cast(sql_type)
+    return F.when(F.abs(number) < F.lit(float("inf")), number)  # beyond the type's range
 
 
 def to_double(v: Column, kind: Column | None = None) -> Column:
@@ -101,11 +102,11 @@ def to_float(v: Column, kind: Column | None = None) -> Column:
 
 def to_boolean(v: Column, kind: Column | None = None) -> Column:
     kind = json_kind(v) if kind is None else kind
-    low = F.lower(F.trim(_as_text(v)))
+    text = _as_text(v)
     return (
         F.when(kind == "boolean", F.try_variant_get(v, "$", "boolean"))
-        .when(kind == "number", F.try_variant_get(v, "$", _WIDE_DECIMAL) == F.lit(1))
-        .when(kind == "string", F.when(low.isin(_TRUE_TEXT), F.lit(True)).when(low.isin(_FALSE_TEXT), F.lit(False)))
+        .when(kind == "number", F.coalesce(F.try_variant_get(v, "$", _WIDE_DECIMAL) == F.lit(1), F.lit(False)))
+        .when(kind == "string", F.when(text.isin(_TRUE_TEXT), F.lit(True)).when(text.isin(_FALSE_TEXT), F.lit(False)))
     )
 
 
@@ -123,7 +124,7 @@ def to_date(v: Column, kind: Column | None = None) -> Column:
     millis = F.try_variant_get(v, "$", "bigint")
     is_integer = (kind == "number") & (F.try_variant_get(v, "$", _WIDE_DECIMAL) == millis)
     # Epoch milliseconds to a UTC calendar day, independent of the session zone.
-    from_millis = F.date_from_unix_date(F.floor(millis / F.lit(86_400_000)).cast("int"))
+    from_millis = F.date_from_unix_date(F.floor(millis / F.lit(86_400_000)).try_cast("int"))
     return F.when(kind == "string", from_text).when(is_integer, from_millis)
 
 

@@ -28,6 +28,11 @@ from msgsql.spec import parse_schema
 PARSED = "__msg"
 MALFORMED = "__malformed"
 
+# Text after a closing brace that may lie outside of the message's object. Only
+# messages with such text (or with nested objects that look like it) are parsed
+# again to find out.
+_MAY_GO_ON = r"\}\s*([^\s,}\]]|,\s*\{|[}\],]\s*$)"
+
 # Reasons a message cannot become a row at all.
 NULL_VALUE = "null_value"
 EMPTY = "empty"
@@ -52,14 +57,22 @@ def parse_struct(schema) -> T.StructType:
 
 
 def parse_column(value: Column | str, schema) -> Column:
-    """One parse of the message text into the struct of ``parse_struct``."""
+    """One parse of the message text into the struct of ``parse_struct``; null if more text follows the value."""
+    value = value if isinstance(value, Column) else F.col(value)
     return F.from_json(
-        value if isinstance(value, Column) else F.col(value),
+        F.when(~(value.rlike(_MAY_GO_ON) & ~one_value(value)), value),
         parse_struct(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED,
+         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
 
 
+def one_value(value: Column) -> Column:
+    """Whether the text is exactly one JSON value. The parsers alone stop at the end of the first."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    return F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
+
+
 def message_kind(value: Column, parsed: Column) -> Column:
     """``object`` for a JSON object, else why the message cannot become a row.
 
@@ -70,7 +83,7 @@ def message_kind(value: Column, parsed: Column) -> Column:
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(value.rlike(r"^\s*$"), F.lit(EMPTY))
         .when(parsed.isNull() | parsed[MALFORMED].isNotNull(),
-              F.when(F.try_parse_json(value).isNull(), F.lit(MALFORMED_TEXT)).otherwise(F.lit(NOT_OBJECT)))
+              F.when(one_value(value), F.lit(NOT_OBJECT)).otherwise(F.lit(MALFORMED_TEXT)))
         .otherwise(F.lit("object"))
     )
 

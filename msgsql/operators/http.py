@@ -132,27 +132,19 @@ def http_enrich(df: DataFrame, transport_factory: Callable[[], Transport] = lamb
     return req.mapInPandas(call, out_schema)
 
 
-# An endpoint catalogue is broadcast only below this many rows.
-MAX_ENDPOINTS = 100_000
-
-
-def service_table_enrich(requests: DataFrame, endpoints: DataFrame, max_endpoints: int = MAX_ENDPOINTS) -> DataFrame:
+def service_table_enrich(requests: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Answer requests from a table of endpoints (method, host, path, status,
     reply, io_error) instead of the network.
 
-    The table is a fixed catalogue, broadcast to every task after its row count
-    is checked against ``max_endpoints``.  A request with no endpoint, or whose
+    Spark broadcasts the catalogue where its measured size allows.  A request with no endpoint, or whose
     endpoint fails with an I/O error, gets a null status and an empty response.
     """
-    n = endpoints.count()
-    if n > max_endpoints:
-        raise ValueError(f"endpoint catalogue has {n} rows, more than {max_endpoints}")
     req = request_columns(requests).withColumn("__host", url_host(F.col("url"))) \
         .withColumn("__path", url_path(F.col("url")))
     ep = endpoints.select(F.upper("method").alias("__m"), F.lower("host").alias("__h"),
                           F.col("path").alias("__p"), F.col("status").alias("__status"),
                           F.col("reply").alias("__reply"), F.col("io_error").alias("__io"))
-    joined = req.join(F.broadcast(ep), (req["request_method"] == ep["__m"]) & (req["__host"] == ep["__h"])
+    joined = req.join(ep, (req["request_method"] == ep["__m"]) & (req["__host"] == ep["__h"])
                       & (req["__path"] == ep["__p"]), "left")
     ok = F.col("__m").isNotNull() & ~F.coalesce(F.col("__io"), F.lit(False))
     return joined.select(

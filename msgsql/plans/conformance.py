@@ -227,7 +227,7 @@ def sql_theta_join(spark: SparkSession, folder: str, window_seconds: int = 60) -
         "k", "p.t", "p.ord", F.lit(0).alias("w"), "lp", "lo", "p.sign",
         F.lit(None).cast("int").alias("tp"), F.lit(None).cast("bigint").alias("to"))
     stream = msgs.unionByName(probes)
-    counted = running_totals(stream, ["k"], "t", ["ord", "tp", "to", "lp", "lo"], "w", out="c")
+    counted = running_totals(stream, ["k"], "t", ["ord", "tp", "to", "lp", "lo", "sign"], "w", out="c")
     return (counted.filter(F.col("sign") != 0)
             .groupBy(F.col("lp").alias("kafka_partition"), F.col("lo").alias("msg_offset"))
             .agg(F.sum(F.col("sign") * F.col("c")).cast("bigint").alias("recent_profile_msgs")))

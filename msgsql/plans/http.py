@@ -50,7 +50,7 @@ def endpoint_health(spark: SparkSession, folder: str) -> DataFrame:
         F.upper("method").alias("m"), F.lower("host").alias("h"), F.col("path").alias("p"), "io_error")
     target = answered.select("req_id", F.col("request_method").alias("method"),
                              url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "status")
-    routed = target.join(F.broadcast(ep), (target["method"] == ep["m"]) & (target["host"] == ep["h"])
+    routed = target.join(ep, (target["method"] == ep["m"]) & (target["host"] == ep["h"])
                          & (target["path"] == ep["p"]), "left")
     return routed.groupBy("method", "host", "path").agg(
         F.count(F.lit(1)).alias("requests"),

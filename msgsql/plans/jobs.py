@@ -25,7 +25,7 @@ from msgsql.sources.streams import capture_stream
 from msgsql.sources.tables import JOB_SPECS, TOPIC_TABLES, read_table
 from msgsql.spec import (JobSpec, SpecError, parse_function_entries_loose, parse_function_info,
                          parse_schema, spec_from_row, validate_spec_row)
-from msgsql.streaming.runner import prepare, run_static, run_stream, unusable_records
+from msgsql.streaming.runner import prepare, run_static, run_stream
 
 # The engine's default job: profiles in, each name split by the digit
 # function into a suffixed name and a matching city, age and score carried.
@@ -97,17 +97,10 @@ USER_TOTALS_JOB = JobSpec(
 # Reproducible runs use the digit function's deterministic form.
 DETERMINISTIC = {"morefield": more_field_md5}
 
-# Settings tables hold a handful of jobs; more rows than this is a mistake.
-MAX_JOBS = 10_000
-
 
 def job_rows(spark: SparkSession, folder: str) -> list[dict]:
     """The settings rows, on the Spark driver (jobs are planned there)."""
-    df = read_table(spark, folder, JOB_SPECS)
-    rows = df.limit(MAX_JOBS + 1).collect()
-    if len(rows) > MAX_JOBS:
-        raise SpecError(f"more than {MAX_JOBS} job settings rows")
-    return [r.asDict() for r in rows]
+    return [r.asDict() for r in read_table(spark, folder, JOB_SPECS).collect()]
 
 
 def job_spec(spark: SparkSession, folder: str, name: str) -> JobSpec:
@@ -219,7 +212,7 @@ def job_run(spark: SparkSession, folder: str, streaming: bool = False) -> DataFr
     """Run every declared job once over its topic's capture; report each outcome.
 
     Valid jobs write their output messages under a run folder (one folder per
-    sink topic) and records that are not JSON objects to a side folder.  With
+    job) and records that are not JSON objects to a side folder.  With
     ``streaming`` each job runs as a stream over the capture (checkpoint,
     one directory per batch id, processing what is there and stopping);
     otherwise as one static batch.  Jobs with invalid settings are not
@@ -234,16 +227,15 @@ def job_run(spark: SparkSession, folder: str, streaming: bool = False) -> DataFr
                  "output_rows": None, "output_path": None, "error": ", ".join(problems) or None}
         if not problems:
             spec = spec_from_row(row)
-            out_path = f"{root}/{spec.sink_topic}"
+            out_path = f"{root}/{spec.name}"
             try:
                 if streaming:
                     _run_job_stream(spark, folder, spec, out_path, f"{root}/_quarantine/{spec.name}",
                                     f"{root}/_checkpoints/{spec.name}")
                 else:
-                    run = run_static(spark, spec, topic_records(spark, folder, spec.source_topic), quarantine=False)
+                    run = run_static(spark, spec, topic_records(spark, folder, spec.source_topic), quarantine=True)
                     run.output.write.mode("overwrite").text(out_path)
-                    unusable_records(distinct_records(topic_records(spark, folder, spec.source_topic))) \
-                        .write.mode("overwrite").parquet(f"{root}/_quarantine/{spec.name}")
+                    run.quarantined.write.mode("overwrite").parquet(f"{root}/_quarantine/{spec.name}")
                 n = spark.read.text(out_path).count()
                 entry.update(status="ok", output_rows=n, output_path=out_path, error=None)
             except Exception as exc:  # report the failure of this job and go on with the next
@@ -263,8 +255,8 @@ def _error_summary(exc: Exception) -> str:
     lines = [ln.strip() for ln in str(exc).splitlines() if ln.strip()]
     for ln in lines:
         if "USER_RAISED_EXCEPTION" in ln or "rejected a message" in ln:
-            return ln[:500]
-    return (lines[0] if lines else type(exc).__name__)[:500]
+            return ln
+    return (lines[0] if lines else type(exc).__name__)
 
 
 def _run_job_stream(spark: SparkSession, folder: str, spec: JobSpec, out_path: str, quarantine_path: str,

@@ -161,8 +161,9 @@ def sql_transform_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_tuple_expand(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level keys name and age of each message as text columns."""
-    recs = records(spark, folder, INBOUND)
-    return recs.select(*POSITION, F.json_tuple("value", "name", "age").alias("name_text", "age_text"))
+    recs = with_message_kind(records(spark, folder, INBOUND))
+    usable = F.when(F.col("message_kind") == "object", F.col("value"))
+    return recs.select(*POSITION, F.json_tuple(usable, "name", "age").alias("name_text", "age_text"))
 
 
 def udf_suffix(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,6 +201,6 @@ def undeclared_keys(spark: SparkSession, folder: str) -> DataFrame:
     included), and how many messages carry it."""
     declared = [n for n, _ in PROFILE_SCHEMA]
     recs = records(spark, folder, INBOUND)
-    keys = recs.select(F.explode(F.json_object_keys("value")).alias("key"))
+    keys = recs.select(F.explode(F.array_distinct(F.json_object_keys("value"))).alias("key"))
     return (keys.groupBy("key").agg(F.count(F.lit(1)).alias("messages"))
             .select("key", F.col("key").isin(declared).alias("declared"), "messages"))

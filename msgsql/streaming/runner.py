@@ -5,8 +5,8 @@ The job's work is one function from records to output messages,
 streaming run applies it inside ``foreachBatch`` to each micro-batch on its
 own, so the SQL sees one batch at a time and carries nothing across batches.
 
-Streaming runs keep their source positions and the record de-duplication state
-in a checkpoint, register functions once before the stream starts, and write
+Streaming runs keep their source positions in a checkpoint and the record keys
+of past batches beside it, register functions once before the stream starts, and write
 each batch to a sink idempotently by batch id.  A batch's positions are
 committed only after its output is written, so a stop and restart neither
 loses nor repeats output.
@@ -33,6 +33,7 @@ from msgsql.operators.decode import decode, with_message_kind
 from msgsql.operators.encode import check_sink_columns, encode
 from msgsql.operators.records import RECORD_KEY, batch_start, distinct_records
 from msgsql.operators.transform import sql_transform
+from msgsql.sources.sinks import FolderSink
 from msgsql.spec import JobSpec
 
 BATCH_START = "batch_start"
@@ -81,6 +82,30 @@ def unusable_records(records: DataFrame) -> DataFrame:
             .select(*RECORD_KEY, F.col("message_kind").alias("reason"), "value"))
 
 
+@dataclass
+class FirstDeliveries:
+    """Leaves out records that earlier batches held, by the record keys they wrote.
+
+    Copies of a record are identical, arrival time included, so a batch looks
+    only at earlier keys of its own span of arrival times.  A repeated batch
+    replaces its keys.
+    """
+
+    folder: str
+
+    def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One row for each record that this batch is the first to hold."""
+        keys = [*RECORD_KEY, "ingest_ts"]
+        batch = distinct_records(batch)
+        FolderSink(self.folder, fmt="parquet").write(batch.select(*keys), batch_id)
+        seen = batch.sparkSession.read.parquet(self.folder)
+        first, last = seen.filter(F.col("batch_id") == batch_id).agg(F.min("ingest_ts"), F.max("ingest_ts")).first()
+        earlier = seen.filter(F.col("batch_id") < batch_id)
+        if first is not None:
+            earlier = earlier.filter(F.col("ingest_ts").between(F.lit(first), F.lit(last)))
+        return batch.join(earlier.select(*RECORD_KEY), list(RECORD_KEY), "left_anti")
+
+
 @dataclass
 class StaticRun:
     output: DataFrame
@@ -99,7 +124,7 @@ def run_static(spark: SparkSession, spec: JobSpec, captured: DataFrame, quaranti
 
 def run_stream(spark: SparkSession, spec: JobSpec, stream: DataFrame, sink, checkpoint: str,
                quarantine_sink=None, available_now: bool = False, batch_seconds: int | None = None,
-               overrides: dict[str, Callable] | None = None, dedup_delay: str | None = "1 hour") -> StreamingQuery:
+               overrides: dict[str, Callable] | None = None, across_batches: bool = True) -> StreamingQuery:
     """Start a job as a stream of micro-batches.
 
     ``stream`` has the record columns (``sources.streams``).  Each micro-batch
@@ -108,26 +133,20 @@ def run_stream(spark: SparkSession, spec: JobSpec, stream: DataFrame, sink, chec
     given.  ``available_now`` processes what is there and stops; otherwise the
     trigger is the job's interval.
 
-    Records are always taken once per batch.  ``dedup_delay`` also drops
-    records delivered again in a later batch, with event-time state on
-    ``ingest_ts`` kept that long.  Spark drops a record whose ``ingest_ts`` is
-    older than the newest seen minus the delay as late, so the delay must
-    exceed how far partitions lag each other.  Captures that hold redelivered
-    copies across batches need it.  A Kafka topic read under a checkpoint
-    delivers each offset once, so ``None`` (no state, nothing dropped) suits it.
+    Records are always taken once per batch.  With
+    ``across_batches`` a record that an earlier batch held is left out too,
+    however late it comes (``FirstDeliveries``).  Captures that hold redelivered
+    copies need that.  A Kafka topic read under a checkpoint delivers each
+    offset once and doesn't.
     """
     prepare(spark, spec, overrides)
-    records = stream
-    if dedup_delay:
-        records = records.withWatermark("ingest_ts", dedup_delay).dropDuplicatesWithinWatermark(list(RECORD_KEY))
+    first = FirstDeliveries(f"{checkpoint.rstrip('/')}-records") if across_batches else None
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds two outputs (and a random function must give both the
-        # same draw), so it is computed once.  Batches without records (those
-        # run only to advance the watermark) write nothing.
-        if not dedup_delay:
-            batch = distinct_records(batch)
-        batch = batch.persist()
+        # same draw), so it is computed once.  Batches without records write
+        # nothing.
+        batch = (first.of(batch, batch_id) if first else distinct_records(batch)).persist()
         try:
             if batch.isEmpty():
                 return
@@ -138,7 +157,7 @@ def run_stream(spark: SparkSession, spec: JobSpec, stream: DataFrame, sink, chec
         finally:
             batch.unpersist()
 
-    writer = (records.writeStream.foreachBatch(process)
+    writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint).queryName(_query_name(spec.name)))
     if available_now:
         writer = writer.trigger(availableNow=True)

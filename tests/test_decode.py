@@ -131,3 +131,22 @@ def test_single_parse_in_plan(spark):
 def test_long_fractions_truncate(spark):
     # Eleven nines: a narrower decimal would round this up to 8.
     assert _decode(spark, "int", ['{"x":7.99999999999}', '{"x":"-7.99999999999"}']) == [7, -7]
+
+
+def test_text_that_is_not_exactly_one_object(spark):
+    texts = ["{'x': 'a'}", '{"x": "a"} trailing', '{"x": NaN}', '{"x": "a"}{"x": "b"}', '{"x": "a"},{"x": "b"}', '{"x": "a"}}', '{"x": "a"},',
+             '{"x": "a"}', '{"x": "} b"}', '{"x": {"y": {"z": 1}}}', '{"x": [{"y": 1}, {"y": 2}]} ', "[1]"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
+    got = {r["i"]: (r["x"], r["message_kind"]) for r in decode(df, '{"x": "string"}', "permissive", keep=["i"], with_kind=True).collect()}
+    assert [got[i] for i in range(7)] == [(None, "malformed")] * 7
+    assert [got[i][0] for i in range(7, 11)] == ["a", "} b", '{"y":{"z":1}}', '[{"y":1},{"y":2}]']
+    assert got[11] == (None, "not_object")
+
+
+def test_values_out_of_range_and_other_texts(spark):
+    texts = ['{"d": 200000000000000000, "b": "y", "f": "1e400"}', '{"d": 86400000, "b": "TRUE", "f": 1e3}', '{"d": null, "b": 1e30, "f": "2"}', '{"b": "Y"}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
+    got = sorted(map(tuple, decode(df, '{"d": "date", "b": "boolean", "f": "double"}', "permissive", keep=["i"]).collect()))
+    assert [r[2] for r in got] == [None, None, False, True]
+    assert [r[3] for r in got] == [None, 1000.0, 2.0, None]
+    assert [str(r[1]) for r in got] == ["None", "1970-01-02", "None", "None"]
