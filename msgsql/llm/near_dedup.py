@@ -149,12 +149,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
     apart = members.where(F.col("id") > F.col("center")).select("id", F.col("center").alias("to")).distinct()
     apart = with_component(apart, parts, "id").join(parts.select(F.col("id").alias("to"), F.col("component").alias("there")), "to", "left")
     apart = apart.where(F.col("component") != F.coalesce("there", "to")).select("id").distinct()
-    placed = placed.join(sets.select("id", *(F.col("parity")[i].alias(f"odd_{i}") for i in range(PARITY))), "id")
+    parts_of = {"odd": ("parity", PARITY), "left": ("left", TUPLES), "right": ("right", TUPLES)}
+    placed = placed.join(sets.select("id", *(F.col(c)[i].alias(f"{name}_{i}") for name, (c, n) in parts_of.items() for i in range(n))), "id")
     open_rows = placed.join(apart, "id", "left_semi")
-    open_rows = open_rows.select("bucket", *(F.col(c).alias(f"{c}_2") for c in open_rows.columns if c != "bucket"))
+    open_rows = open_rows.select(*(F.col(c).alias(f"{c}_2") for c in open_rows.columns))
     differ = reduce(add, (F.bit_count(F.col(f"odd_{i}").bitwiseXOR(F.col(f"odd_{i}_2"))) for i in range(PARITY)))
     near = (100 + similarity) * differ <= (100 - similarity) * (F.col("n") + F.col("n_2"))
-    rest = placed.join(open_rows, (placed.bucket == open_rows.bucket) & (F.col("component") != F.col("component_2")) & alike_in_size("n", "n_2") & near)
+    # Of all the buckets that two documents share, only that of their first common tuples pairs them.
+    common = [F.coalesce(*(F.when(F.col(f"{side}_{i}") == F.col(f"{side}_{i}_2"), F.col(f"{side}_{i}")) for i in range(TUPLES))) for side in ("left", "right")]
+    once = F.col("bucket") == F.xxhash64(*common)
+    rest = placed.join(open_rows, (F.col("bucket") == F.col("bucket_2")) & (F.col("component") != F.col("component_2")) & alike_in_size("n", "n_2") & near & once)
     rest = rest.select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
     more = similar(rest, docs, width, similarity).where("linked").select("a", "b").checkpoint()
     components = connected_components(parts.select("id", "component").union(more))
