@@ -8,14 +8,20 @@ before a stream starts, never per batch.
 
 ``myudf`` is a SQL function, so it stays inside generated JVM code.  Listed
 entries name a Python implementation by import path (``module.attr``); the
-short prefix ``udfs.`` resolves to ``msgsql.functions.udfs``.
+short prefix ``udfs.`` resolves to ``msgsql.functions.udfs``.  It may be a
+pandas function (its arguments are annotated ``pd.Series``) or an ordinary one
+that takes one value per argument.  A path that is no Python module names a
+compiled class on Spark's class path.
 """
 
 from __future__ import annotations
 
 import importlib
+import importlib.util
+import typing
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +49,17 @@ def resolve(main_class: str) -> Callable:
 
 
 def _as_udf(fn: Callable, entry: FunctionEntry):
+    """The function as Spark runs it, with the declared return type."""
     if hasattr(fn, "evalType"):
         return fn
-    # A plain pandas function of n Series: wrap it with the declared return type.
-    return F.pandas_udf(fn, entry.return_type)
+    if pd.Series in typing.get_type_hints(fn).values():
+        return F.pandas_udf(fn, entry.return_type)
+    return F.udf(fn, entry.return_type, useArrow=True)
+
+
+def is_compiled(main_class: str) -> bool:
+    """Whether an entry names a compiled class: its first part is no Python package."""
+    return not main_class.startswith(_SHORT_PREFIX) and importlib.util.find_spec(main_class.split(".")[0]) is None
 
 
 def register_builtins(spark: SparkSession) -> None:
@@ -72,8 +85,10 @@ def register_functions(spark: SparkSession, entries: list[FunctionEntry],
     }
     for e in entries:
         name = e.func_name.lower()
-        fn = overrides.get(name) or resolve(e.main_class)
-        spark.udf.register(name, _as_udf(fn, e))
+        if name not in overrides and is_compiled(e.main_class):
+            spark.udf.registerJavaFunction(name, e.main_class, e.return_type)
+        else:
+            spark.udf.register(name, _as_udf(overrides.get(name) or resolve(e.main_class), e))
         registry[name] = {"func_name": name, "arity": e.arity, "return_type": e.return_type, "origin": "list"}
     return list(registry.values())
 

@@ -175,6 +175,37 @@ def to_text_map_array(v: Column) -> Column:
     return F.transform(_array_of_variants(v), element)
 
 
+def _written_differently(v: Column) -> Column:
+    """Whether a variant's text can differ from the text in the message: objects
+    lose their key order, and fractions their trailing zeros."""
+    return ~F.schema_of_variant(v).isin("STRING", "BOOLEAN", "VOID", "BIGINT")
+
+
+def _any_written_differently(values: Column) -> Column:
+    return F.coalesce(F.exists(values, _written_differently), F.lit(False))
+
+
+def text_as_written(message: Column, name: str, token: str, v: Column, typed: Column) -> Column:
+    """Texts of a list or map field as the message writes them.
+
+    ``typed`` is the field by the rules above.  Only messages in which it may
+    differ from what they hold are parsed again, with the field's own type.
+    """
+    def again(sql_type: str) -> Column:
+        return F.from_json(message, f"`{name}` {sql_type}")[name]
+
+    if token == "array<string>":
+        return F.when(_any_written_differently(_array_of_variants(v)), again("array<string>")).otherwise(typed)
+    if token == "map<string,string>":
+        return F.when(_any_written_differently(F.map_values(_map_of_variants(v))), again("map<string,string>")).otherwise(typed)
+    values = F.flatten(F.filter(
+        F.transform(_array_of_variants(v), lambda e: F.map_values(F.try_variant_get(e, "$", "map<string,variant>"))),
+        lambda e: e.isNotNull()))
+    maps = F.transform(again("array<string>"), lambda text, i: F.when(
+        F.get(typed, i).isNotNull(), F.from_json(text, "map<string,string>")))
+    return F.when(_any_written_differently(values), maps).otherwise(typed)
+
+
 def to_null(v: Column) -> Column:
     return F.lit(None).cast("void")
 
@@ -183,6 +214,9 @@ def to_null(v: Column) -> Column:
 # be computed once beforehand and passed in.
 SCALAR_TOKENS = ("int", "long", "double", "float", "boolean", "date")
 
+# Tokens whose elements are texts.
+TEXT_TOKENS = ("array<string>", "map<string,string>", "array<map<string,string>>")
+
 # Token -> rule over a variant value.  ``string`` is absent on purpose: text
 # fields are read directly by the JSON parser, which keeps nested values as
 # their original compact text.

@@ -134,14 +134,15 @@ def _parsed_frame(df: DataFrame, schema, value_col: str) -> DataFrame:
 
 
 def decode(df: DataFrame, schema, mode: str = "permissive", value_col: str = "value",
-           keep: list[str] | tuple[str, ...] = (), with_kind: bool = False) -> DataFrame:
+           keep: list[str] | tuple[str, ...] = (), with_kind: bool = False, flag_rejected: bool = False) -> DataFrame:
     """Decode message text into the declared typed columns.
 
     ``schema`` is the schema setting (JSON text, dict or parsed pairs).  ``keep``
     names input columns carried along in front of the decoded fields.  In
     ``strict`` mode the job fails on the first rejected record.  ``with_kind``
     adds ``message_kind`` (``object``, or why the message is unusable) from the
-    same parse.
+    same parse.  ``flag_rejected`` adds ``rejected``, whether strict mode would
+    reject the record, instead of failing.
     """
     fields = _schema(schema)
     mode = (mode or "strict").lower()
@@ -150,22 +151,27 @@ def decode(df: DataFrame, schema, mode: str = "permissive", value_col: str = "va
     parsed, kinds = _with_kinds(_parsed_frame(df, fields, value_col), fields)
     p = F.col(PARSED)
     typed = {n: field_value(p, n, t, kinds.get(n)) for n, t in fields}
+    for n, t in fields:
+        if t in coerce.TEXT_TOKENS:
+            typed[n] = coerce.text_as_written(F.col(value_col), n, t, p[n], typed[n])
     extra = []
     if with_kind:
         extra.append(message_kind(F.col(value_col), p).alias("message_kind"))
-    if mode == "strict":
+    if mode == "strict" or flag_rejected:
         bad = message_kind(F.col(value_col), p) != "object"
         for n, t in fields:
             bad = bad | field_fails(p, n, t, typed[n])
         extra.append(bad.alias("__rejected"))
     out = parsed.select(*[F.col(k) for k in keep], F.col(value_col).alias("__value"),
                         *[typed[n].alias(n) for n, _ in fields], *extra)
-    if mode == "strict":
+    if mode == "strict" and not flag_rejected:
         message = F.concat(F.lit("strict decoding rejected a message: "), F.coalesce(F.col("__value"), F.lit("null")))
         out = out.filter(F.when(F.col("__rejected"), F.raise_error(message)).otherwise(F.lit(True)))
     cols = [F.col(k) for k in keep] + [F.col(f"`{n}`") for n, _ in fields]
     if with_kind:
         cols.append(F.col("message_kind"))
+    if flag_rejected:
+        cols.append(F.col("__rejected").alias("rejected"))
     return out.select(*cols)
 
 

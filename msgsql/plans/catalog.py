@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msgsql.plans import conformance, http, jobs, messages, profiles, streams, topics
+from msgsql.plans import activity, conformance, http, jobs, messages, profiles, streams, topics
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "kafka_source": streams.kafka_source,
@@ -80,4 +80,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sql_sliding_buckets": conformance.sql_sliding_buckets,
     "endpoint_health": http.endpoint_health,
     "undeclared_keys": messages.undeclared_keys,
+    "activity_lookup_job": activity.activity_lookup,
+    "activity_profile_asof_job": activity.activity_with_profile,
+    "activity_sessions_job": activity.activity_sessions,
+    "default_job_stream_restart": streams.default_job_restarted,
+    "order_number_check_job": jobs.order_number_check_job,
+    "replay_across_files": streams.replay_across_files,
+    "strict_job_quarantine": jobs.strict_job_quarantine,
 }

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from msgsql.functions.registry import function_registry
 from msgsql.functions.udfs import more_field_md5
@@ -25,7 +26,7 @@ from msgsql.sources.streams import capture_stream
 from msgsql.sources.tables import JOB_SPECS, TOPIC_TABLES, read_table
 from msgsql.spec import (JobSpec, SpecError, parse_function_entries_loose, parse_function_info,
                          parse_schema, spec_from_row, validate_spec_row)
-from msgsql.streaming.runner import prepare, run_static, run_stream
+from msgsql.streaming.runner import prepare, run_static, run_static_strict, run_stream
 
 # The engine's default job: profiles in, each name split by the digit
 # function into a suffixed name and a matching city, age and score carried.
@@ -94,6 +95,18 @@ USER_TOTALS_JOB = JobSpec(
     decode_mode="permissive",
 )
 
+# The order-number check: is each order number's last digit its right check digit?
+ORDER_CHECK_JOB = JobSpec(
+    name="order_number_check", source_topic="activity-feed", sink_topic="order-checks", group_id="activity-shaper",
+    trigger_seconds=1,
+    source_schema=parse_schema('{"user": "string", "order_no": "long"}'),
+    sink_schema=parse_schema('{"user": "string", "order_no": "long", "ok": "boolean"}'),
+    functions=parse_function_info(
+        '[{"funcName":"luhn", "mainClass":"udfs.luhn", "inParams": "string", "returnType": "boolean"}]'),
+    sql="select user, order_no, luhn(order_no) as ok from source",
+    decode_mode="permissive",
+)
+
 # Reproducible runs use the digit function's deterministic form.
 DETERMINISTIC = {"morefield": more_field_md5}
 
@@ -172,12 +185,33 @@ def udf_return_types(spark: SparkSession, folder: str) -> DataFrame:
 def default_job_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The default profile job over the whole capture, once.
 
-    Records that are not JSON objects are set aside (see
-    ``bad_message_quarantine``) and give no output.
+    Records that are not JSON objects go to a side folder (see
+    ``bad_message_quarantine``) and give no output.  Returns the messages
+    written to the output folder.
     """
     run = run_static(spark, DEFAULT_JOB, topic_records(spark, folder, DEFAULT_JOB.source_topic),
                      quarantine=True, overrides=DETERMINISTIC)
-    return run.output
+    root = run_dir(spark, "default_job_batch")
+    run.output.write.text(f"{root}/out")
+    run.quarantined.write.parquet(f"{root}/quarantine")
+    return spark.read.text(f"{root}/out")
+
+
+def strict_job_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The default profile job in strict mode, which sets rejected records aside.
+
+    Messages of accepted records go to the output folder and the original
+    values of rejected ones, unchanged, to a side folder.  Returns what was
+    written to both.
+    """
+    run = run_static_strict(spark, DEFAULT_JOB, topic_records(spark, folder, DEFAULT_JOB.source_topic),
+                            overrides=DETERMINISTIC)
+    root = run_dir(spark, "strict_job_quarantine")
+    run.output.write.text(f"{root}/out")
+    run.quarantined.write.parquet(f"{root}/side")
+    side = spark.read.schema("value string").parquet(f"{root}/side")
+    return (spark.read.text(f"{root}/out").select(F.lit("output").alias("target"), "value")
+            .unionByName(side.select(F.lit("side").alias("target"), "value")))
 
 
 def _job(spark: SparkSession, folder: str, spec: JobSpec) -> DataFrame:
@@ -194,6 +228,11 @@ def activity_items_job(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder, ITEMS_JOB)
 
 
+def order_number_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each activity record's order number has the right check digit."""
+    return _job(spark, folder, ORDER_CHECK_JOB)
+
+
 def activity_typed_job(spark: SparkSession, folder: str) -> DataFrame:
     """All fifteen field types decoded, six re-emitted."""
     return _job(spark, folder, TYPED_JOB)

@@ -17,6 +17,7 @@ from msgsql.operators.decode import decode, rejections, with_message_kind
 from msgsql.operators.encode import encode, project_sink
 from msgsql.operators.records import distinct_records
 from msgsql.operators.transform import sql_transform
+from msgsql.session import run_dir
 from msgsql.sources.tables import ACTIVITY, INBOUND, read_table
 from msgsql.spec import FunctionEntry
 
@@ -72,10 +73,15 @@ def message_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bad_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Records whose message cannot become a row at all, with the reason."""
+    """Records whose message cannot become a row at all, with the reason.
+
+    They are written to a side folder with their original value.
+    """
+    side = f"{run_dir(spark, 'quarantine')}/records"
     kinds = with_message_kind(records(spark, folder, INBOUND))
-    return kinds.filter(F.col("message_kind") != "object").select(
-        *POSITION, F.col("message_kind").alias("reason"))
+    (kinds.filter(F.col("message_kind") != "object")
+     .select(*POSITION, F.col("message_kind").alias("reason"), "value").write.parquet(side))
+    return spark.read.parquet(side).select(*POSITION, "reason")
 
 
 # --- decoding --------------------------------------------------------------

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgsql.plans.messages import activity, profiles
+from msgsql.plans.messages import POSITION, activity, profiles
+from msgsql.session import run_dir
+from msgsql.sources.sinks import FolderSink, batch_path
 
 PROFILE_STATE_COLUMNS = ["name", "age", "score", "updated_at", "kafka_partition", "msg_offset", "versions"]
 
@@ -28,19 +30,22 @@ def latest_profiles(rows: DataFrame) -> DataFrame:
                     "w.kafka_partition", "w.msg_offset", "versions"))
 
 
-def merge_profiles(state: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_profiles(state: DataFrame, updates: DataFrame, all_new: bool = False) -> DataFrame:
     """Merge decoded profile rows into a profile state table keyed by name.
 
     ``state`` has ``PROFILE_STATE_COLUMNS``; ``updates`` has kafka_partition,
     msg_offset, ingest_ts, name, age and score.  Versions add up only for
     records the state has not seen (records after its row for the name); a
-    record already merged does not change the result.
+    record already merged does not change the result.  With ``all_new`` the
+    caller has left out merged records, and late ones count as well.
     """
     order = F.struct("ingest_ts", "kafka_partition", "msg_offset")
     known = state.select("name", F.struct(F.col("updated_at").alias("ingest_ts"), "kafka_partition",
                                           "msg_offset").alias("seen"))
-    fresh = (updates.filter(F.col("name").isNotNull()).join(known, "name", "left")
-             .filter(F.col("seen").isNull() | (order > F.col("seen"))).drop("seen"))
+    fresh = updates.filter(F.col("name").isNotNull())
+    if not all_new:
+        fresh = (fresh.join(known, "name", "left")
+                 .filter(F.col("seen").isNull() | (order > F.col("seen"))).drop("seen"))
     new_state = latest_profiles(fresh)
     both = state.withColumn("__old", F.lit(True)).unionByName(new_state.withColumn("__old", F.lit(False)))
     w = F.struct("updated_at", "kafka_partition", "msg_offset")
@@ -51,14 +56,38 @@ def merge_profiles(state: DataFrame, updates: DataFrame) -> DataFrame:
                 F.col("versions").cast("bigint").alias("versions")))
 
 
+def upsert_profiles(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Merge a batch of decoded profile rows into the stored table ``table``.
+
+    Batches are numbered from 0.  Beside the profiles the table keeps the keys
+    of the records merged so far, so a record counts once however late or often
+    it comes, and a repeated batch replaces itself.  Returns the new state.
+    """
+    spark = rows.sparkSession
+    keys, states = FolderSink(f"{table}/records", fmt="parquet"), FolderSink(f"{table}/profiles", fmt="parquet")
+    keys.write(rows.select(*POSITION), batch_id)
+    if batch_id == 0:
+        state = latest_profiles(rows)
+    else:
+        merged = spark.read.parquet(keys.root).filter(F.col("batch_id") < batch_id).select(*POSITION)
+        state = merge_profiles(spark.read.parquet(batch_path(states.root, batch_id - 1)),
+                               rows.join(merged, POSITION, "left_anti"), all_new=True)
+    states.write(state.select(*PROFILE_STATE_COLUMNS), batch_id)
+    return spark.read.parquet(batch_path(states.root, batch_id))
+
+
+def _profile_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles(spark, folder, keep=("kafka_partition", "msg_offset", "ingest_ts"))
+
+
 def profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    rows = profiles(spark, folder, keep=("kafka_partition", "msg_offset", "ingest_ts"))
-    return latest_profiles(rows).select(*PROFILE_STATE_COLUMNS)
+    """The capture's profiles merged into a new table keyed by name."""
+    return upsert_profiles(_profile_rows(spark, folder), run_dir(spark, "profiles"), 0)
 
 
 def profile_activity_join(spark: SparkSession, folder: str) -> DataFrame:
     """Per activity user: orders, spend and the age of the latest profile."""
     acts = (activity(spark, folder, ["user", "amount"]).filter(F.col("user").isNotNull())
             .groupBy("user").agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("spend")))
-    latest = profile_upsert(spark, folder).select(F.col("name").alias("user"), F.col("age").alias("latest_age"))
+    latest = latest_profiles(_profile_rows(spark, folder)).select(F.col("name").alias("user"), F.col("age").alias("latest_age"))
     return acts.join(latest, "user", "left").select("user", "orders", "spend", "latest_age")

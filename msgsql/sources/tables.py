@@ -10,6 +10,7 @@ OFFSETS = "consumer_offsets"
 HTTP_REQUESTS = "http_requests"
 ENDPOINTS = "endpoints"
 JOB_SPECS = "job_specs"
+DELIVERIES = "replay_deliveries"
 
 # Which capture holds which topic.
 TOPIC_TABLES = {"profile-updates": INBOUND, "activity-feed": ACTIVITY}

@@ -122,6 +122,19 @@ def run_static(spark: SparkSession, spec: JobSpec, captured: DataFrame, quaranti
     return StaticRun(out, unusable_records(recs) if quarantine else None)
 
 
+def run_static_strict(spark: SparkSession, spec: JobSpec, captured: DataFrame,
+                      overrides: dict[str, Callable] | None = None) -> StaticRun:
+    """A job over a whole table in strict mode: records that it rejects are set
+    aside with their original value instead of failing the run."""
+    prepare(spark, spec, overrides)
+    recs = distinct_records(captured, ["value"]).withColumnRenamed("value", "__original")
+    rows = decode(recs, spec.source_schema, "strict", value_col="__original", keep=["__original"], flag_rejected=True)
+    accepted = rows.filter(~F.col("rejected")).drop("__original", "rejected")
+    result = sql_transform(accepted, spec.sql)
+    return StaticRun(encode(result, spec.sink_schema),
+                     rows.filter("rejected").select(F.col("__original").alias("value")))
+
+
 def run_stream(spark: SparkSession, spec: JobSpec, stream: DataFrame, sink, checkpoint: str,
                quarantine_sink=None, available_now: bool = False, batch_seconds: int | None = None,
                overrides: dict[str, Callable] | None = None, across_batches: bool = True) -> StreamingQuery:

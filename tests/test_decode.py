@@ -150,3 +150,19 @@ def test_values_out_of_range_and_other_texts(spark):
     assert [r[2] for r in got] == [None, None, False, True]
     assert [r[3] for r in got] == [None, 1000.0, 2.0, None]
     assert [str(r[1]) for r in got] == ["None", "1970-01-02", "None", "None"]
+
+
+def test_texts_in_lists_and_maps_are_as_written(spark):
+    from msgsql.operators.decode import decode
+
+    message = ('{"tags": [{"b": 1, "a": 2}, 80.0, "x", null, 7], "attrs": {"k": {"b": 1, "a": [2]}, "n": 80.0, "z": null}, '
+               '"items": [{"p": {"b": 1, "a": 2}}, 3, {}, {"q": "t"}]}')
+    plain = '{"tags": ["[1]", true], "attrs": {"k": "{}"}, "items": [{"p": 1}]}'
+    schema = [("tags", "array<string>"), ("attrs", "map<string,string>"), ("items", "array<map<string,string>>")]
+    rows = decode(spark.createDataFrame([(message,), (plain,), ('{"tags": "[1.5]", "attrs": [1.5], "items": {"a": 1.5}}',)],
+                                        "value string"), schema).collect()
+    assert rows[0].tags == ['{"b":1,"a":2}', "80.0", "x", None, "7"]
+    assert rows[0].attrs == {"k": '{"b":1,"a":[2]}', "n": "80.0", "z": None}
+    assert rows[0]["items"] == [{"p": '{"b":1,"a":2}'}, None, {}, {"q": "t"}]
+    assert tuple(rows[1]) == (["[1]", "true"], {"k": "{}"}, [{"p": "1"}])
+    assert tuple(rows[2]) == (None, None, None)

@@ -103,3 +103,14 @@ def test_default_job_fixture(spark):
     assert json.loads(out["tom6"]) == {"newname": "tom6", "city": "bj6", "age": 18, "score": [90, 85]}
     assert list(json.loads(out["tom6"])) == ["newname", "city", "age", "score"]
     assert json.loads(out["张三8"]) == {"newname": "张三8", "city": "bj8", "age": 20, "score": []}
+
+
+def test_function_of_one_value(spark):
+    register_functions(spark, [FunctionEntry("luhn", "udfs.luhn", "string", "boolean")])
+    row = spark.sql("select luhn('79927398713'), luhn(79927398710), luhn(-18L), luhn(null), luhn('')").first()
+    assert tuple(row) == (True, False, True, None, True)
+
+
+def test_compiled_class_is_looked_up_on_the_class_path(spark):
+    with pytest.raises(Exception, match="org.example.NoSuchFunction"):
+        register_functions(spark, [FunctionEntry("f", "org.example.NoSuchFunction", "string", "string")])

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from msgsql.plans.profiles import PROFILE_STATE_COLUMNS, latest_profiles, merge_profiles
+from msgsql.plans.profiles import PROFILE_STATE_COLUMNS, latest_profiles, merge_profiles, upsert_profiles
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 SCHEMA = "kafka_partition int, msg_offset long, ingest_ts timestamp, name string, age int, score array<int>"
@@ -41,3 +41,16 @@ def test_merge_is_idempotent_and_incremental(spark):
     merged = merge_profiles(state, late)
     assert _as_dict(merged) == _as_dict(whole)
     assert _as_dict(merge_profiles(merged, late)) == _as_dict(whole)
+
+
+def test_stored_table_counts_late_records_once(spark, tmp_path):
+    rows = _rows(spark)
+    whole = latest_profiles(rows).select(*PROFILE_STATE_COLUMNS)
+    late = rows.filter("ingest_ts < timestamp'2026-03-02 00:00:06'")
+    early = rows.filter("ingest_ts >= timestamp'2026-03-02 00:00:06'")
+    table = str(tmp_path / "profiles")
+    upsert_profiles(early, table, 0)
+    # Older records come second, and the batch is repeated.
+    for _ in range(2):
+        assert _as_dict(upsert_profiles(late, table, 1)) == _as_dict(whole)
+    assert _as_dict(upsert_profiles(rows, table, 2)) == _as_dict(whole)
