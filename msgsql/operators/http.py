@@ -17,6 +17,7 @@ of endpoints instead of the network, for replays and tests.
 
 from __future__ import annotations
 
+import re
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -96,6 +97,21 @@ def urllib_transport(method: str, url: str, body: str | None, headers: dict | No
         return None, ""
 
 
+def catalogue_transport(entries: list) -> Callable[[], Transport]:
+    """Calls answered by catalogue rows (method, host, path, status, reply,
+    io_error) instead of the network; the first row for an address counts."""
+    answers: dict[tuple[str, str, str], tuple[int | None, str]] = {}
+    for e in entries:
+        answers.setdefault((e["method"].upper(), e["host"].lower(), e["path"]),
+                           (None, "") if e["io_error"] else (e["status"], e["reply"] or ""))
+
+    def answer(method: str, url: str, body: str | None, headers: dict | None, timeout: float) -> tuple[int | None, str]:
+        address = re.match(_SCHEME_HOST + r"([^?#]*)", url)
+        return answers.get((method, address[1].lower(), address[2] or "/"), (None, "")) if address else (None, "")
+
+    return lambda: answer
+
+
 def http_enrich(df: DataFrame, transport_factory: Callable[[], Transport] = lambda: urllib_transport,
                 timeout: float = 10.0, keep: tuple[str, ...] = (), concurrency: int = 4) -> DataFrame:
     """Call each row's request (see ``request_columns``) and add status and response.

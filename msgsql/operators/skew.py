@@ -6,7 +6,8 @@ send all rows of a hot key to one task.  Here keys whose count exceeds
 ``hot_share`` of all rows are hot; there are at most ``1 / hot_share`` of
 them, a bound that does not grow with the data.  Rows of a hot key are spread
 over ``salts`` sub-keys by a hash of the row, and the hot key's per-key row is
-repeated once per sub-key, so each sub-key joins in its own task.  The rows
+repeated once per sub-key, so each sub-key joins in its own task.  Rows
+without a key are spread in the same way.  The rows
 are read once and take one ordinary shuffle join.
 """
 
@@ -34,7 +35,8 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, count_col: str,
     hot = per_key.filter(F.col(count_col) > threshold).select(key, F.lit(True).alias("__hot"))
     salt = "__salt"
     # A hash of the whole row picks the sub-key, so a retried task picks the same.
-    row_salt = F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]),
+    # Rows without a key match nothing, so they may go anywhere too.
+    row_salt = F.when(F.col("__hot") | F.col(key).isNull(), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]),
                                              F.lit(salts))).otherwise(F.lit(0))
     salted_rows = rows.join(F.broadcast(hot), key, "left").withColumn(salt, row_salt).drop("__hot")
     copies = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from msgsql.operators.http import http_enrich, url_host, url_path
+from msgsql.operators.http import catalogue_transport, http_enrich, url_host, url_path
 from msgsql.operators.sequence import last_known
+from msgsql.plans.http import written_once
 from msgsql.plans.messages import POSITION, activity, profiles
-from msgsql.session import run_dir
 from msgsql.sources.tables import ENDPOINTS, read_table
 
 LOOKUP_URL = "http://api.lanternbay.invalid/v1/lookup"
@@ -69,15 +69,13 @@ def activity_lookup(spark: SparkSession, folder: str, url: str = LOOKUP_URL, tim
     returned, so reading the result again makes no call twice.
     """
     target = F.lit(url)
-    entry = (read_table(spark, folder, ENDPOINTS)
-             .filter((F.upper("method") == "GET") & (F.lower("host") == url_host(target)) & (F.col("path") == url_path(target)))
-             .orderBy("endpoint_id").select("status", "reply", "io_error").first())
-    answer = (None, "") if entry is None or entry.io_error else (entry.status, entry.reply or "")
+    entries = (read_table(spark, folder, ENDPOINTS)
+               .filter((F.upper("method") == "GET") & (F.lower("host") == url_host(target))
+                       & (F.col("path") == url_path(target)))
+               .orderBy("endpoint_id").limit(1).collect())
     requests = activity(spark, folder, ["user"]).filter(F.col("user").isNotNull()).select(
         *POSITION, F.lit("GET").alias("method"), target.alias("url"), F.create_map(F.lit("user"), "user").alias("params"),
         F.lit(None).cast("map<string,string>").alias("headers"), F.lit("none").alias("body_kind"),
         F.lit(None).cast("string").alias("body"))
-    answered = http_enrich(requests, lambda: lambda method, url, body, headers, timeout: answer, timeout, keep=tuple(POSITION))
-    out = f"{run_dir(spark, 'activity_lookup')}/answers"
-    answered.select(*POSITION, "request_url", "status", "response").write.parquet(out)
-    return spark.read.parquet(out)
+    answers = http_enrich(requests, catalogue_transport(entries), timeout, keep=tuple(POSITION))
+    return written_once(answers.select(*POSITION, "request_url", "status", "response"), "activity_lookup")

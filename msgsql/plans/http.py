@@ -9,9 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgsql.operators.http import request_columns, service_table_enrich, url_host, url_path
+from msgsql.operators.http import (catalogue_transport, http_enrich, request_columns, service_table_enrich, url_host,
+                                   url_path)
+from msgsql.session import run_dir
 from msgsql.sources.tables import ENDPOINTS, HTTP_REQUESTS, read_table
 
+# The largest catalogue that is sent to every task.
+CATALOGUE_ROWS = 10_000
+
 
 def http_request_build(spark: SparkSession, folder: str) -> DataFrame:
     req = request_columns(read_table(spark, folder, HTTP_REQUESTS))
@@ -24,8 +29,28 @@ def _enriched(spark: SparkSession, folder: str, method: str) -> DataFrame:
     return service_table_enrich(req, read_table(spark, folder, ENDPOINTS))
 
 
-def http_get_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    return _enriched(spark, folder, "GET").select("req_id", "request_url", "status", "response")
+def written_once(answers: DataFrame, name: str) -> DataFrame:
+    """Answers of calls, written before anyone reads them, so no later read
+    makes a call again."""
+    out = f"{run_dir(answers.sparkSession, name)}/answers"
+    answers.write.parquet(out)
+    return answers.sparkSession.read.parquet(out)
+
+
+def http_get_enrich(spark: SparkSession, folder: str, timeout: float = 10.0) -> DataFrame:
+    """The answer to every GET request, each called once and given ``timeout`` seconds.
+
+    The calls are answered from the catalogue, which goes to every task.  A
+    catalogue too large for that is joined to the requests instead.
+    """
+    columns = ["req_id", "request_url", "status", "response"]
+    entries = (read_table(spark, folder, ENDPOINTS).filter(F.upper("method") == "GET")
+               .orderBy("endpoint_id").limit(CATALOGUE_ROWS + 1).collect())
+    if len(entries) > CATALOGUE_ROWS:
+        return _enriched(spark, folder, "GET").select(*columns)
+    requests = read_table(spark, folder, HTTP_REQUESTS).filter(F.upper("method") == "GET")
+    answers = http_enrich(requests, catalogue_transport(entries), timeout, keep=("req_id",))
+    return written_once(answers.select(*columns), "http_get_enrich")
 
 
 def http_post_form_enrich(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,3 +103,13 @@ def test_enrich_keeps_row_order_with_concurrent_calls(spark):
     df = _requests(spark, rows).repartition(3)
     out = http_enrich(df, factory, keep=("req_id",), concurrency=8).collect()
     assert all(r.response == str(r.req_id) for r in out) and len(out) == 200
+
+
+def test_catalogue_answers_by_method_host_and_path():
+    from msgsql.operators.http import catalogue_transport
+
+    rows = [("GET", "A.invalid", "/x", 200, "one", False), ("get", "a.invalid", "/x", 500, "two", False),
+            ("GET", "a.invalid", "/", 404, None, False), ("GET", "b.invalid", "/x", 200, "lost", True)]
+    call = catalogue_transport([dict(zip(("method", "host", "path", "status", "reply", "io_error"), r)) for r in rows])()
+    urls = ["http://a.INVALID/x?q=1#f", "https://a.invalid?q", "http://b.invalid/x", "http://a.invalid/X", "no address"]
+    assert [call("GET", u, None, None, 1.0) for u in urls] == [(200, "one"), (404, ""), (None, ""), (None, ""), (None, "")]
