@@ -13,6 +13,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,25 @@ LAST_SIGNS = re.compile(rb"(?<=[a-z0-9])[!-/:-@\[-`{-~]+(?=\s|$)")
 RANK_PARTS = 1024
 
 
+class WordNumbers(dict):
+    """Numbers words in the order in which they are first looked up; ``new`` lists those without ids as yet."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        self.new.append(word)
+        return number
+
+
 class WordTokenizer:
     """Token ids of texts for a tokenizer that ignores case and never joins what white space parts.
 
     Such a tokenizer gives a text the ids of its words, one after another, so each word is looked up once. It parts
-    letters from punctuation too, so that a word is the same one before a comma.
+    letters from punctuation too, so that a word is the same one before a comma, and a run of the letters a-z goes to
+    its merges as it is.
     """
 
     def __init__(self, path: str):
@@ -47,27 +62,33 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
+        self.merges = self.library.model
         self.reset()
 
     def reset(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.first = np.zeros(1024, np.int64)
-        self.size = np.zeros(1024, np.int64)
-        self.pool, self.used = np.zeros(4096, np.uint32), 0
-
-    def encoded(self, words: list[bytes]) -> list[list[int]]:
-        return [x.ids for x in self.library.encode_batch([w.decode() for w in words], add_special_tokens=False)]
-
-    def learn(self, words: list[bytes]) -> None:
-        for word, ids in zip(words, self.encoded(words), strict=True):
-            i = len(self.number)
-            if i == len(self.first):
-                self.first, self.size = np.resize(self.first, 2 * i), np.resize(self.size, 2 * i)
-            while self.used + len(ids) > len(self.pool):
-                self.pool = np.resize(self.pool, 2 * len(self.pool))
-            self.pool[self.used:self.used + len(ids)] = ids
-            self.number[word], self.first[i], self.size[i] = i, self.used, len(ids)
-            self.used += len(ids)
+        self.number = WordNumbers()
+        self.ends = np.zeros(1024, np.int64)  # of each word's ids in the pool, after a first 0
+        self.pool = np.zeros(4096, np.uint32)
+
+    def encoded(self, word: bytes) -> list[int]:
+        text = word.decode()
+        if text.isascii() and text.isalpha():
+            return [token.id for token in self.merges.tokenize(text)]
+        return self.library.encode(text, add_special_tokens=False).ids
+
+    def learn(self) -> None:
+        """Finds the ids of all new words."""
+        ids = [self.encoded(word) for word in self.number.new]
+        last = len(self.number)
+        first = last - len(ids)
+        if last >= len(self.ends):
+            self.ends = np.resize(self.ends, 2 * last)
+        self.ends[first + 1:last + 1] = self.ends[first] + np.cumsum([len(x) for x in ids])
+        begin, end = self.ends[first], self.ends[last]
+        if end > len(self.pool):
+            self.pool = np.resize(self.pool, 2 * end)
+        self.pool[begin:end] = np.fromiter(chain.from_iterable(ids), np.uint32, end - begin)
+        self.number.new = []
 
     def ids(self, text: bytes) -> np.ndarray:
         text = text.lower()
@@ -78,15 +99,13 @@ class WordTokenizer:
     def ids_of(self, words: list[bytes]) -> np.ndarray:
         if len(self.number) > MAX_WORDS:
             self.reset()
-        get = self.number.get
-        at = [get(w) for w in words]
-        if None in at:
-            self.learn(list({w: 0 for w, i in zip(words, at, strict=True) if i is None}))
-            at = [get(w) for w in words]
-        at = np.array(at, np.int64)
-        sizes = self.size[at]
+        at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        if self.number.new:
+            self.learn()
+        first = self.ends[at]
+        sizes = self.ends[at + 1] - first
         ends = np.cumsum(sizes)
-        return self.pool[np.repeat(self.first[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        return self.pool[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 def word_tokenizer(path: str) -> WordTokenizer:

@@ -129,8 +129,8 @@ class PieceEncoder(WordTokenizer):
             add(i, k)
         parts[:] = filter(None, parts)
 
-    def encoded(self, units: list[bytes]) -> list[list[int]]:
-        return [self.cut(u[:-1].decode(), u[-1]) for u in units]
+    def encoded(self, unit: bytes) -> list[int]:
+        return self.cut(unit[:-1].decode(), unit[-1])
 
     def encode(self, text: bytes) -> np.ndarray:
         """Piece ids of a UTF-8 text."""
