@@ -13,7 +13,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgsql.llm.blocks import text_blocks
@@ -130,10 +130,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
     sets = signed.where("n_shingles > 0").groupBy("name_1", "name_2").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n"), *(F.first(c).alias(c) for c in ("left", "right", "parity")))
     keys = sets.select("id", "n", F.explode("left").alias("x"), "right").select("id", "n", "x", F.explode("right").alias("y"))
-    same = Window.partitionBy("bucket")
-    members = keys.select("id", "n", F.xxhash64("x", "y").alias("bucket")).withColumns(
-        {"center": F.min("id").over(same), "last": F.max("id").over(same), "center_n": F.min_by("n", "id").over(same)}).where("center < last")
-    members = stored(members.drop("last"), "buckets")
+    keys = keys.select("id", "n", F.xxhash64("x", "y").alias("bucket"))
+    # A bucket may hold a large share of all documents: it is summed up before the shuffle, and the table of buckets lets
+    # Spark split the join.
+    buckets = keys.groupBy("bucket").agg(F.min("id").alias("center"), F.max("id").alias("last"), F.min_by("n", "id").alias("center_n"))
+    buckets = stored(buckets.where("center < last").drop("last"), "buckets")
+    members = stored(keys.join(buckets, "bucket"), "members")
 
     def alike_in_size(a: str, b: str):
         return (100 * F.least(a, b) >= similarity * F.greatest(a, b))
