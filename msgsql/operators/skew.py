@@ -9,6 +9,9 @@ over ``salts`` sub-keys by a hash of the row, and the hot key's per-key row is
 repeated once per sub-key, so each sub-key joins in its own task.  Rows
 without a key are spread in the same way.  The rows
 are read once and take one ordinary shuffle join.
+
+``join_in_parts`` does the same where nobody has counted the rows of each key,
+such as when the per-key table comes from other data.  It reads the rows twice.
 """
 
 from __future__ import annotations
@@ -44,3 +47,19 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, count_col: str,
                    .withColumn(salt, F.explode(copies)).drop("__hot"))
     joined = salted_rows.join(salted_keys, [key, salt], how).drop(salt)
     return joined.select(*rows.columns, *[c for c in per_key.columns if c != key])
+
+
+def join_in_parts(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", parts: int = DEFAULT_SALTS) -> DataFrame:
+    """``rows`` joined on ``key`` to ``per_key`` (one row per key), whichever keys are hot.
+
+    A hash of the row deals each key's rows into ``parts``, and the key's
+    result goes to each part that has rows.  Rows without a key are spread in
+    the same way.  ``how`` is ``inner`` or ``left``.  Columns: those of
+    ``rows`` then those of ``per_key`` other than ``key``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
+    part = "__part"
+    dealt = rows.withColumn(part, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]), F.lit(parts)))
+    results = dealt.filter(F.col(key).isNotNull()).select(key, part).distinct().join(per_key, key)
+    return dealt.join(results, [key, part], how).select(*rows.columns, *[c for c in per_key.columns if c != key])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgsql.operators.sequence import running_totals, sequence_with_previous
-from msgsql.operators.skew import join_per_key
+from msgsql.operators.skew import join_in_parts, join_per_key
 from msgsql.operators.transform import sql_transform
 from msgsql.plans.messages import activity, profiles
 
@@ -171,9 +171,8 @@ def sql_equi_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each activity record with the number of profile messages of its user."""
     counts = (profiles(spark, folder, keep=()).filter(F.col("name").isNotNull())
               .groupBy(F.col("name").alias("user")).agg(F.count(F.lit(1)).alias("profile_msgs")))
-    # Names are shared by both topics, so names hot among profiles are the
-    # likely hot users; those are joined by broadcast.
-    joined = join_per_key(_activity_users(spark, folder), counts, "user", "profile_msgs", how="left")
+    # A user may be frequent in activity but rare among profiles.
+    joined = join_in_parts(_activity_users(spark, folder), counts, "user", how="left")
     return joined.select("kafka_partition", "msg_offset", "user",
                          F.coalesce(F.col("profile_msgs"), F.lit(0)).alias("profile_msgs"))
 

@@ -59,3 +59,15 @@ def test_join_per_key_splits_hot_keys(spark):
     assert inner.count() == rows.filter("k is not null").count()
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "__salt" in plan
+
+
+def test_join_in_parts_splits_keys_that_are_hot_among_the_rows_alone(spark):
+    from msgsql.operators.skew import join_in_parts
+
+    rows = spark.createDataFrame([(i, None if i % 3 == 0 else "hot" if i % 3 == 1 else f"k{i}") for i in range(600)], "i int, k string")
+    per_key = spark.createDataFrame([("hot", 1), ("k2", 5), ("unseen", 7)], "k string, n int")
+    for how in ("left", "inner"):
+        got, want = join_in_parts(rows, per_key, "k", how), rows.join(per_key, "k", how)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.select("i", "k", "n").collect()))
+    # The join's rows are dealt by key and part, not by key alone.
+    assert "__part" in join_in_parts(rows, per_key, "k", "left")._jdf.queryExecution().executedPlan().toString()
