@@ -76,9 +76,12 @@ class WordTokenizer:
             return [token.id for token in self.merges.tokenize(text)]
         return self.library.encode(text, add_special_tokens=False).ids
 
+    def encoded_all(self, words: list[bytes]) -> list[list[int]]:
+        return [self.encoded(word) for word in words]
+
     def learn(self) -> None:
         """Finds the ids of all new words."""
-        ids = [self.encoded(word) for word in self.number.new]
+        ids = self.encoded_all(self.number.new)
         last = len(self.number)
         first = last - len(ids)
         if last >= len(self.ends):
@@ -99,9 +102,17 @@ class WordTokenizer:
     def ids_of(self, words: list[bytes]) -> np.ndarray:
         if len(self.number) > MAX_WORDS:
             self.reset()
+        return self.ids_at(self.numbers(words))
+
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """The words' numbers, with their ids known from now on."""
         at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
         if self.number.new:
             self.learn()
+        return at
+
+    def ids_at(self, at: np.ndarray) -> np.ndarray:
+        """The ids of numbered words, one after another."""
         first = self.ends[at]
         sizes = self.ends[at + 1] - first
         ends = np.cumsum(sizes)

@@ -1,37 +1,42 @@
 """SentencePiece BPE encoding with seeded merge-dropout, and decoding.
 
-Encoding merges the best neighbours first, from an agenda of candidate merges. With dropout, a keyed hash decides for
-each candidate whether it is skipped, so a text is cut in another way for each seed, and a model trained on such cuts
-sees rare pieces too. Every cut decodes to the same text.
+Encoding merges the best neighbours first, from an agenda of candidate merges. With dropout, each candidate is skipped
+with the same chance, drawn anew wherever a word stands, so a word is cut in many ways within a text and over the corpus,
+and a model trained on such cuts sees rare pieces too. Every cut decodes to the same text.
+
+How a word is cut depends only on which of its candidates are skipped. So the draws are made for each place of a word, by
+a hash of the text, the place and the seed, while the cut that follows from them is remembered.
 """
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import os
 import re
-import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from msgsql.llm.blocks import text_blocks, worker_cache
-from msgsql.llm.packing import WordTokenizer
+from msgsql.llm.packing import MAX_WORDS, WordTokenizer
+from msgsql.llm.words import mixed
 from msgsql.sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 1
-#: Ways in which one word may be cut under one seed; a text follows one of them throughout.
-VARIANTS = 2
 #: Characters from which on a unit's agenda is a heap.
 LONG_UNIT = 200
+#: Piece ids that a worker remembers; it starts afresh beyond that.
+MAX_IDS = 1 << 24
 
 GAP = "▁"  # how pieces write a space
 LITERAL = "\udfff"  # stands for that sign where the text itself has it; no text holds a lone surrogate
-_MASK = (1 << 64) - 1
+PLACE, DRAW = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)  # odd factors that part the draws' hashes
 
 
 class PieceEncoder(WordTokenizer):
@@ -40,9 +45,11 @@ class PieceEncoder(WordTokenizer):
     def __init__(self, path: str, dropout: float, seed: int):
         from sentencepiece import SentencePieceProcessor
 
-        model = SentencePieceProcessor(model_file=path)
-        self.limit, self.seed = int(dropout * (1 << 32)), seed
-        self.pieces: dict[str, tuple[float, int]] = {}
+        if not 0 <= dropout <= 1:
+            raise ValueError(f"dropout is a share from 0 to 1, not {dropout}")
+        self.library = model = SentencePieceProcessor(model_file=path)
+        self.dropout, self.seed = dropout, str(seed).encode()
+        self.piece_ids: dict[str, int] = {}
         self.bytes_of: list[bytes] = []
         byte_ids = {}
         for i in range(model.get_piece_size()):
@@ -53,45 +60,51 @@ class PieceEncoder(WordTokenizer):
             elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
                 self.bytes_of.append(b"")
             else:
-                self.pieces[piece] = -model.get_score(i), i
+                self.piece_ids[piece] = i
                 self.bytes_of.append(piece.replace(GAP, " ").encode())
-        if len(byte_ids) < 256 or any("\n" in p or GAP in p.lstrip(GAP) for p in self.pieces):
+        if len(byte_ids) < 256 or any("\n" in p or GAP in p.lstrip(GAP) for p in self.piece_ids):
             raise ValueError(f"{path} lacks byte pieces, or has pieces that go on after a space or line feed")
+        best_first = sorted(self.piece_ids.items(), key=lambda p: (-model.get_score(p[1]), p[1]))
+        self.ranks = {piece: rank for rank, (piece, _) in enumerate(best_first)}
         self.byte_ids = [byte_ids[b] for b in range(256)]
         self.units = re.compile(rb" *[^ \n]+|\n| +")  # no piece reaches from one of these into the next
         self.reset()
 
-    def cut(self, unit: str, variant: int) -> list[int]:
-        """Piece ids of a unit. ``variant`` chooses among its cuts."""
+    def reset(self) -> None:
+        super().reset()
+        self.tries = np.zeros(1024, np.int64)  # candidate merges that each cut looks at
+
+    def cut(self, key: bytes) -> tuple[list[int], int]:
+        """Piece ids of a unit, and how many candidate merges were looked at.
+
+        After the unit, ``key`` names the candidates to skip by their places in that order, each after a line feed.
+        """
+        unit, *skips = [key] if key == b"\n" else key.split(b"\n")
         # A gap sign in the text itself is written in bytes, so that it doesn't come back as a space.
-        parts = list(unit.replace(GAP, LITERAL).replace(" ", GAP))
+        parts = list(unit.decode().replace(GAP, LITERAL).replace(" ", GAP))
         merge = self.merge_long if len(parts) > LONG_UNIT else self.merge
-        merge(parts, (zlib.crc32(unit.encode()) << 20 ^ variant ^ self.seed << 8) * 0x9E3779B97F4A7C15 & _MASK)
-        ids, pieces = [], self.pieces
+        tried = merge(parts, map(int, skips))
+        ids, pieces = [], self.piece_ids
         for part in parts:
             if part in pieces:
-                ids.append(pieces[part][1])
+                ids.append(pieces[part])
             else:  # a single character that isn't a piece
                 ids += [self.byte_ids[b] for b in (GAP if part == LITERAL else part).encode()]
-        return ids
+        return ids, tried
 
-    def skipped(self, key: int, piece: int, parts: int) -> bool:
-        """Whether a candidate merge is dropped: a keyed hash of the piece it makes and of how many parts are left."""
-        drawn = (key ^ (parts << 20 | piece)) * 0xBF58476D1CE4E5B9 & _MASK
-        return ((drawn ^ drawn >> 29) * 0x94D049BB133111EB & _MASK) >> 32 < self.limit
-
-    def merge(self, parts: list[str], key: int) -> None:
+    def merge(self, parts: list[str], skips: Iterator[int]) -> int:
         """Merges the parts of a short unit in place; the agenda is a list of each part's rank with the next."""
-        get, none = self.pieces.get, (float("inf"), -1)
+        get, none = self.ranks.get, len(self.ranks)
         agenda = [get(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
+        tried, skip = 0, next(skips, -1)
         while agenda:
             best = min(agenda)
-            if best is none:
-                return
+            if best == none:
+                break
             i = agenda.index(best)
-            if self.limit and self.skipped(key, best[1], len(parts)):
-                agenda[i] = none
-                key += 1
+            tried += 1
+            if tried - 1 == skip:
+                agenda[i], skip = none, next(skips, -1)
                 continue
             parts[i] += parts.pop(i + 1)
             del agenda[i]
@@ -99,45 +112,97 @@ class PieceEncoder(WordTokenizer):
                 agenda[i - 1] = get(parts[i - 1] + parts[i], none)
             if i < len(agenda):
                 agenda[i] = get(parts[i] + parts[i + 1], none)
+        return tried
 
-    def merge_long(self, parts: list[str], key: int) -> None:
+    def merge_long(self, parts: list[str], skips: Iterator[int]) -> int:
         """The same for a long unit, with the agenda in a heap."""
-        n, left = len(parts), len(parts)
+        n, tried, skip = len(parts), 0, next(skips, -1)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         agenda: list[tuple] = []
 
         def add(a: int, b: int) -> None:
-            found = self.pieces.get(parts[a] + parts[b]) if a >= 0 and b < n else None
-            if found:
-                heapq.heappush(agenda, (*found, a, b, len(parts[a]), len(parts[b])))
+            rank = self.ranks.get(parts[a] + parts[b]) if a >= 0 and b < n else None
+            if rank is not None:
+                heapq.heappush(agenda, (rank, a, b, len(parts[a]), len(parts[b])))
 
         for i in range(n - 1):
             add(i, i + 1)
         while agenda:
-            _, piece, i, j, *sizes = heapq.heappop(agenda)
+            _, i, j, *sizes = heapq.heappop(agenda)
             if [len(parts[i]), len(parts[j])] != sizes:
                 continue  # one of them has been merged meanwhile
-            if self.limit and self.skipped(key, piece, left):
-                key += 1
+            tried += 1
+            if tried - 1 == skip:
+                skip = next(skips, -1)
                 continue
             parts[i], parts[j] = parts[i] + parts[j], ""
-            left -= 1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
             add(before[i], i)
             add(i, k)
         parts[:] = filter(None, parts)
+        return tried
+
+    def encoded_all(self, words: list[bytes]) -> list[list[int]]:
+        # The library cuts plain words as they are; it puts the space before them itself.
+        plain = [w[:1] == b" " and w[-1:] != b" " and w.isascii() and b"\n" not in w for w in words]
+        quick = iter(self.library.encode([w[1:].decode() for w, p in zip(words, plain, strict=True) if p], num_threads=1))
+        ids, tries = [], []
+        for word, p in zip(words, plain, strict=True):
+            found = next(quick) if p else None
+            found, tried = (found, len(word) - len(found)) if p else self.cut(word)
+            ids.append(found)
+            tries.append(tried)
+        last = len(self.number)
+        if last > len(self.tries):
+            self.tries = np.resize(self.tries, 2 * last)
+        self.tries[last - len(words):last] = tries
+        return ids
 
-    def encoded(self, unit: bytes) -> list[int]:
-        return self.cut(unit[:-1].decode(), unit[-1])
-
-    def encode(self, text: bytes) -> np.ndarray:
-        """Piece ids of a UTF-8 text."""
-        if not text:
-            return np.zeros(0, np.uint32)
-        variant = bytes([zlib.crc32(text, self.seed) % VARIANTS if self.limit else 0])
-        return self.ids_of([u + variant for u in self.units.findall(b" " + text)])
+    def merged_between(self, keys: np.ndarray, draw: int | np.ndarray) -> np.ndarray:
+        """How many candidates are merged before the next one is skipped: as many as if each were drawn by itself."""
+        drawn = ((mixed(keys + np.asarray(draw, np.uint64) * DRAW) >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53
+        with np.errstate(divide="ignore"):
+            return np.minimum(np.log(drawn) / np.log1p(-self.dropout), 1 << 40).astype(np.int64)
+
+    def with_skips(self, units: list[bytes], keys: np.ndarray) -> np.ndarray:
+        """Numbers of the cuts of all units, each with the skips that its own key draws."""
+        begin = np.zeros(len(units), np.int64)  # the first candidate not drawn for yet
+        for i in [i for i, u in enumerate(units) if len(u) > LONG_UNIT]:  # these have many, so all are drawn at once
+            most = 3 * len(units[i])  # each merge adds two candidates at most
+            skips = np.cumsum(self.merged_between(keys[i:i + 1], np.arange(most)) + 1) - 1
+            units[i] = b"\n".join([units[i], *(b"%d" % s for s in skips[skips < most].tolist())])
+            begin[i] = 1 << 40
+        at = self.numbers(units)
+        left, draw = np.arange(len(units)), 0
+        while len(left):
+            skip = begin[left] + self.merged_between(keys[left], draw)
+            hit = skip < self.tries[at[left]]
+            left, skip = left[hit], skip[hit]
+            for i, s in zip(left.tolist(), skip.tolist(), strict=True):
+                units[i] = b"%b\n%d" % (units[i], s)
+            at[left] = self.numbers([units[i] for i in left.tolist()])
+            begin[left] = skip + 1
+            draw += 1
+        return at
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Piece ids of UTF-8 texts."""
+        if len(self.number) > MAX_WORDS or self.ends[len(self.number)] > MAX_IDS:
+            self.reset()
+        found = [self.units.findall(b" " + t) if t else [] for t in texts]
+        sizes = np.array([len(x) for x in found], np.int64)
+        ends = np.cumsum(sizes)
+        units = list(chain.from_iterable(found))
+        if self.dropout:
+            of_text = np.array([int.from_bytes(hashlib.blake2b(t, digest_size=8, key=self.seed).digest(), "big") for t in texts], np.uint64)
+            places = np.arange(len(units)) - np.repeat(ends - sizes, sizes)
+            at = self.with_skips(units, mixed(np.repeat(of_text, sizes) + places.astype(np.uint64) * PLACE))
+        else:
+            at = self.numbers(units)
+        until = np.append(0, np.cumsum(self.ends[at + 1] - self.ends[at]))[ends]
+        return np.split(self.ids_at(at), until[:-1])
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of piece ids."""
@@ -164,7 +229,7 @@ def encode_pieces(docs: DataFrame, vocabulary: str, dropout: float = DROPOUT, se
         for batch in batches:
             for rows, data, offsets in text_blocks(batch):
                 texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-                ids = [encoder.encode(t) for t in texts]
+                ids = encoder.encode(texts)
                 sizes = np.array([len(x) for x in ids], np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(np.concatenate(ids).astype(np.int32)))
                 restored = [encoder.decode(x) == t for x, t in zip(ids, texts, strict=True)]

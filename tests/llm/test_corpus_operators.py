@@ -160,6 +160,35 @@ def test_pieces(docs, empty, dropout):
     assert piece_dropout.encode_pieces(empty, path).count() == 0
 
 
+def test_dropout_is_drawn_for_each_place_of_a_word():
+    path = vocabulary(piece_dropout.VOCABULARY)
+    word, n = b" international", 20_000
+    encoder = piece_dropout.PieceEncoder(path, 0.1, 1)
+    ids, again = encoder.encode([word[1:] + word * (n - 1), b"", word[1:] + word * (n - 1)])[::2]
+    assert (ids == again).all()
+    cuts = {}
+    pieces = b"".join(encoder.bytes_of[i].replace(b" ", b"\n ") + b"|" for i in ids.tolist())
+    for cut in pieces.split(b"\n")[1:]:
+        cuts[cut] = cuts.get(cut, 0) + 1
+    # The same word drawn candidate by candidate.
+    draw, want = random.Random(10), {}
+    for _ in range(n):
+        skips = [i for i in range(60) if draw.random() < 0.1]
+        found, _ = encoder.cut(b"\n".join([word, *(b"%d" % i for i in skips)]))
+        cut = b"".join(encoder.bytes_of[i] + b"|" for i in found)
+        want[cut] = want.get(cut, 0) + 1
+    assert len(cuts) > 10
+    assert all(abs(cuts.get(c, 0) - want.get(c, 0)) < 6 * (want.get(c, 0) + cuts.get(c, 0)) ** 0.5 + 1 for c in cuts | want)
+
+
+def test_long_units_vary_too():
+    path = vocabulary(piece_dropout.VOCABULARY)
+    encoder, text = piece_dropout.PieceEncoder(path, 0.1, 1), b"international" * 40
+    one, two = encoder.encode([text + b" " + text, text])
+    assert encoder.decode(one) == text + b" " + text and encoder.decode(two) == text
+    assert one[:len(two)].tolist() != two.tolist() and len(two) > len(piece_dropout.PieceEncoder(path, 0.0, 1).encode([text])[0])
+
+
 def test_packing(docs, empty):
     from tokenizers import Tokenizer
 
