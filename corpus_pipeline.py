@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from msgsql.llm.exact_dedup import exact_duplicates
 from msgsql.llm.line_quality import learn_from_labels, without_bad
@@ -17,6 +18,9 @@ from msgsql.llm.packing import VOCABULARY, pack_documents
 from msgsql.llm.toxicity import training_labels, without_toxic
 from msgsql.sources.tables import read_table
 
+#: Names each row while copies are sought, as ids may be missing or repeated.
+ROW = "pipeline_row"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return without_toxic(docs, training_labels(read_table(spark, folder, "labels")))
@@ -26,12 +30,22 @@ def drop_bad(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return without_bad(docs, learn_from_labels(docs, read_table(spark, folder, "labels")))
 
 
+def with_rows(docs: DataFrame, order: Column) -> DataFrame:
+    """Numbers the rows in an order. They are written with their numbers, so that all later reads agree."""
+    numbered = docs.withColumn(ROW, F.monotonically_increasing_id()).orderBy(order, ROW)  # parts even a single id's rows
+    return stored(numbered.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Of equal texts the one with the largest id stays."""
+    rows = with_rows(docs, F.col("doc_id").asc_nulls_first())
+    return rows.join(exact_duplicates(rows, key=ROW).where("kept").select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Of near copies the one with the smallest id stays."""
+    rows = with_rows(docs, F.col("doc_id").asc_nulls_last())
+    return rows.join(near_duplicates(rows, key=ROW).where("kept").select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

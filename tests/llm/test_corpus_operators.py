@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from msgsql.llm import (embedding_dedup, exact_dedup, language_model, line_quality, main_text, near_dedup, packing,
                         piece_dropout, token_counts, toxicity)
 from msgsql.llm.components import connected_components
@@ -115,6 +116,18 @@ def test_near_copies(docs, empty, spark):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_pipeline_drops_copies_by_row(spark):
+    near = TEXT + " more"
+    rows = [(None, "alone"), (None, "alone too"), (1, "same"), (1, "same"), (2, "same"), (2, "other"), (3, TEXT), (3, near), (None, near), (4, "last")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    exact = corpus_pipeline.drop_copies(spark, docs, "").cache()
+    assert exact.columns == docs.columns
+    unique = {(None, "alone"), (None, "alone too"), (2, "same"), (2, "other"), (3, TEXT), (3, near), (4, "last")}
+    assert exact.count() == len(unique) and {tuple(r) for r in exact.collect()} == unique
+    left = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, exact, "").collect()]
+    assert len(left) == 6 and set(left) < unique and len({t for _, t in left} & {TEXT, near}) == 1
+
+
 def test_components(spark):
     draw = random.Random(4)
     links = [(draw.randrange(200), draw.randrange(200)) for _ in range(150)] + [(5, 5), (7, None), (1, 2), (1, 2)]
