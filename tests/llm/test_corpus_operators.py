@@ -222,6 +222,12 @@ def test_packing(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_pipeline_yields_token_ids(docs):
+    vocabulary(packing.VOCABULARY)
+    rows = corpus_pipeline.pack(docs.sparkSession, docs, "").collect()
+    assert rows and all(len(r["ids"]) == r["length"] for r in rows)
+
+
 def test_packing_patterns_place_every_length_once():
     draw = random.Random(6)
     histogram = {n: draw.randint(1, 50) for n in draw.sample(range(1, 257), 120)}
