@@ -4,6 +4,9 @@ Every element gets a density: its characters per tag, lowered by the share that
 dense elements share a parent, so the element whose children's densities add up to the most holds the article. The
 lowest density on the way from it up to the body is the least that neighbours need to count as parts of the same
 article.
+
+Tags and names such as "sidebar" mark what surrounds an article, but also wrappers of whole pages ("has-sidebar"). So the
+article's place is looked for first, and marked elements around it are kept.
 """
 
 from __future__ import annotations
@@ -22,27 +25,32 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that run on inside a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
-#: Elements that never hold the article's text.
-ASIDE = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg "
-                  "canvas audio video dialog menu title".split())
+#: Elements whose text isn't part of what a page says.
+UNREAD = frozenset("head script style noscript template button select textarea iframe object svg canvas audio video title".split())
+#: Elements that surround an article.
+ASIDE = frozenset("nav footer aside dialog menu".split())
 #: Words in a class, id or role that mark what surrounds an article.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banner|cookies?|consent|gdpr|notices?|"
     r"alert|popup|modal|newsletter|subscribe|subscription|paywall|nav(?:bar|igation)?|menu|breadcrumbs?|sidebar|side|footer|masthead|"
     r"comments?|commentlist|disqus|replies|respond|responses|discussion|related|recommended|share|sharing|social|toolbar|pagination|"
     r"complementary|contentinfo|search|login|widget|hidden)(?=$|[\s_-]|\d)", re.I)
+#: How surely an element is none of the article: a name that only holds such a word is often a wrapper's.
+PERHAPS, LIKELY = 1, 2
 #: Start tags that end an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("html body table ul ol dl div article section main".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "skip", "link", "children", "chars", "link_chars", "tags", "link_tags", "density", "total", "first", "last")
+    __slots__ = ("tag", "parent", "unread", "mark", "skip", "link", "children", "own_chars", "own_tags", "chars", "link_chars", "tags", "link_tags",
+                 "density", "total", "first", "last")
 
-    def __init__(self, tag: str, parent: Element | None, skip: bool, link: bool):
-        self.tag, self.parent, self.skip, self.link = tag, parent, skip, link
+    def __init__(self, tag: str, parent: Element | None, unread: bool, mark: int, link: bool):
+        self.tag, self.parent, self.unread, self.mark, self.link = tag, parent, unread, mark, link
+        self.skip = unread
         self.children: list[Element] = []
-        self.chars = self.link_chars = self.tags = self.link_tags = self.first = self.last = 0
+        self.own_chars = self.own_tags = self.chars = self.link_chars = self.tags = self.link_tags = self.first = self.last = 0
         self.density = self.total = 0.0
 
 
@@ -51,7 +59,7 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.at = self.top = Element("html", None, False, False)
+        self.at = self.top = Element("html", None, False, 0, False)
         self.order = [self.top]
         self.texts: list[str | None] = []  # None parts two blocks
 
@@ -63,28 +71,31 @@ class PageReader(HTMLParser):
                 self.texts.append(None)
             elif tag in ("br", "wbr"):
                 self.texts.append(" " if tag == "br" else "")
-            self.at.tags += 1
+            self.at.own_tags += 1
             return
         block = tag not in INLINE
         if block:
             self._end_open({"p"} | ENDS.get(tag, set()))
             self.texts.append(None)
         up = self.at
-        skip = up.skip or tag in ASIDE or (tag == "header" and not self._inside("article")) or self._marked(tag, attrs)
-        self.at = Element(tag, up, skip, up.link or tag == "a")
+        aside = tag in ASIDE or (tag == "header" and not self._inside("article"))
+        self.at = Element(tag, up, up.unread or tag in UNREAD, LIKELY if aside else self._mark(tag, attrs), up.link or tag == "a")
         self.at.first = len(self.texts)
         up.children.append(self.at)
         self.order.append(self.at)
 
-    def _marked(self, tag: str, attrs: list) -> bool:
+    def _mark(self, tag: str, attrs: list) -> int:
         if tag in ("article", "main", "p") or tag in INLINE:
-            return False
+            return 0
+        mark = PERHAPS if tag == "form" else 0
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and value and re.search(r"display\s*:\s*none", value):
-                return True
+                return LIKELY
             if name in ("class", "id", "role") and value and MARKS.search(value):
-                return True
-        return False
+                if any(MARKS.match(word) for word in value.split()):
+                    return LIKELY
+                mark = PERHAPS
+        return mark
 
     def _inside(self, tag: str) -> bool:
         x = self.at
@@ -116,13 +127,10 @@ class PageReader(HTMLParser):
             self._close(x)
 
     def handle_data(self, data: str) -> None:
-        if self.at.skip:
+        if self.at.unread:
             return
         self.texts.append(data)
-        n = len(data) - data.count(" ")
-        self.at.chars += n
-        if self.at.link:
-            self.at.link_chars += n
+        self.at.own_chars += len(data) - data.count(" ")
 
     def finish(self) -> None:
         self.close()
@@ -132,7 +140,11 @@ class PageReader(HTMLParser):
 
 
 def measure(page: PageReader) -> None:
-    """Densities of all elements, children before parents."""
+    """Densities of all elements, children before parents. Skipped ones count as if they had no text."""
+    for x in page.order:
+        x.chars = 0 if x.skip else x.own_chars
+        x.link_chars, x.tags, x.link_tags = x.chars * x.link, x.own_tags, 0
+        x.density = x.total = 0.0
     for x in reversed(page.order):
         if x.parent:
             up = x.parent
@@ -150,6 +162,33 @@ def measure(page: PageReader) -> None:
             x.parent.total += x.density
 
 
+def skip_marked(page: PageReader, least: int) -> None:
+    """Skips all elements with such a mark, and what is in them."""
+    for x in page.order:
+        x.skip = x.unread or x.mark >= least or (x.parent is not None and x.parent.skip)
+
+
+def keep_wrappers(page: PageReader) -> None:
+    """Takes the marks off the elements around the article, and skips all others that have one."""
+    for least in (PERHAPS, LIKELY, LIKELY + 1):
+        skip_marked(page, least)
+        measure(page)
+        # A main or article element says where the article is; without one it is where the text is densest.
+        named = [x for tag in ("main", "article") for x in page.order if x.tag == tag and not x.skip and x.chars]
+        if named and least == PERHAPS:
+            return  # no marks around it
+        if named or least > PERHAPS:
+            core = max(named or page.order, key=lambda x: x.chars if named else x.total)
+            if core.chars:
+                break
+    else:
+        return
+    while core:
+        core.mark, core = 0, core.parent
+    skip_marked(page, PERHAPS)
+    measure(page)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks parted by line feeds; empty if there is none."""
     if not html:
@@ -157,7 +196,10 @@ def main_text(html: str | None) -> str:
     page = PageReader()
     page.feed(html)
     page.finish()
-    measure(page)
+    keep_wrappers(page)
+    for x in page.order:
+        if x.skip and not x.parent.skip:
+            page.texts[x.first:x.last] = [None] * (x.last - x.first)
     shown = [x for x in page.order if not x.skip]
     best = max(shown, key=lambda x: x.total)  # of equals the outermost
     if not best.total:

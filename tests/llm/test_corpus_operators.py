@@ -323,6 +323,20 @@ on here with <b>many</b> words.<p>Er.<ul><li>one<li>two</ul></div><script>var x
 <section id="comments"><p>A reader says a great many words about all of this.</p></section><form>Mail</form><footer>c</footer>"""
 
 
+ARTICLE = "<h1>Rivers</h1><p>Water runs down from the hills and gathers in the valley.</p><p>There it turns the old mill, day and night.</p>"
+RIVERS = "Rivers\nWater runs down from the hills and gathers in the valley.\nThere it turns the old mill, day and night."
+
+
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content-sidebar-wrap">', "</div>"), ('<div class="has-sidebar">', "</div>"), ('<form id="aspnetForm">', "</form>"),
+    ('<div class="sidebar-right">', "</div>"), ('<form><div class="page has-comments">', "</div></form>"), ("<div>", "</div>")])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_wrappers_with_marked_names_keep_the_article(start, end, tag):
+    beside = '<nav><a href="/">Home</a></nav><div class="sidebar"><p>Other things to read on this site, and there are a great many of them.</p></div>'
+    page = f"<html><body>{start}{beside}<{tag}>{ARTICLE}</{tag}><div id='comments'><p>I like it.</p></div>{end}<footer>Imprint</footer></body></html>"
+    assert main_text.main_text(page) == RIVERS
+
+
 def test_main_text(spark):
     assert main_text.main_text(PAGE) == "A & B\nFirst part goes on here with many words.\nEr.\none\ntwo"
     rows = spark.createDataFrame([(1, PAGE, "x"), (2, None, "y"), (3, "", None), (4, "plain", "z")], "page_id long, html string, text string")
