@@ -81,8 +81,11 @@ def _profile_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The capture's profiles merged into a new table keyed by name."""
-    return upsert_profiles(_profile_rows(spark, folder), run_dir(spark, "profiles"), 0)
+    """The capture's profiles merged into a new table keyed by name, in two batches."""
+    rows, table = _profile_rows(spark, folder), run_dir(spark, "profiles")
+    second = F.coalesce(F.col("msg_offset") % 2 == 1, F.lit(False))
+    upsert_profiles(rows.filter(~second), table, 0)
+    return upsert_profiles(rows.filter(second), table, 1)
 
 
 def profile_activity_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from msgsql.plans import profiles
 from msgsql.plans.profiles import PROFILE_STATE_COLUMNS, latest_profiles, merge_profiles, upsert_profiles
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -54,3 +55,11 @@ def test_stored_table_counts_late_records_once(spark, tmp_path):
     for _ in range(2):
         assert _as_dict(upsert_profiles(late, table, 1)) == _as_dict(whole)
     assert _as_dict(upsert_profiles(rows, table, 2)) == _as_dict(whole)
+
+
+def test_capture_is_merged_into_stored_profiles(spark, sf001, monkeypatch):
+    merges = []
+    monkeypatch.setattr(profiles, "merge_profiles", lambda *a, **b: merges.append(1) or merge_profiles(*a, **b))
+    got = profiles.profile_upsert(spark, sf001).select(*PROFILE_STATE_COLUMNS)
+    want = latest_profiles(profiles._profile_rows(spark, sf001)).select(*PROFILE_STATE_COLUMNS)
+    assert merges and _as_dict(got) == _as_dict(want)
