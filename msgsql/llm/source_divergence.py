@@ -84,6 +84,10 @@ def kept_terms(counts: DataFrame, least: int, *name: str) -> DataFrame:
 
 def named_terms(counts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Kept terms by ``digest`` and ``twin`` (0, or 1, 2, ... for terms that share a digest), and the text of each."""
+    spelled = counts
+    # A term's text is stored once for all sources that were counted together. Where digests are shared, which is rare,
+    # the documents are read again.
+    counts = stored(counts.withColumn("term", F.when(F.col("named"), F.col("term"))), "term-counts")
     kept = kept_terms(counts, least, "digest").checkpoint()
     texts = counts.where("named").select("digest", "term").join(kept.select("digest").distinct(), "digest", "left_semi")
     texts = texts.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")).checkpoint()
@@ -91,7 +95,7 @@ def named_terms(counts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     kept, texts = kept.withColumn("twin", F.lit(0)), texts.select("digest", F.lit(0).alias("twin"), "term")
     if shared.isEmpty():
         return kept, texts
-    split = kept_terms(counts.join(shared, "digest", "left_semi"), least, "digest", "term")
+    split = kept_terms(spelled.join(shared, "digest", "left_semi"), least, "digest", "term")
     split = split.withColumn("twin", F.dense_rank().over(Window.partitionBy("digest").orderBy("term"))).checkpoint()
     return (kept.join(shared, "digest", "left_anti").unionByName(split.drop("term")),
             texts.join(shared, "digest", "left_anti").unionByName(split.select("digest", "twin", "term").distinct()))
@@ -164,7 +168,7 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
     """
     shared_dir(docs.sparkSession)
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    terms, texts = named_terms(stored(term_counts(docs, digest_bits), "term-counts"), least)
+    terms, texts = named_terms(term_counts(docs, digest_bits), least)
     langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
     totals = terms.select("lang", F.explode("sources").alias("x")).groupBy("lang", "x.source").agg(F.sum("x.n").alias("total"))
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").select(
