@@ -26,12 +26,12 @@ from msgsql.operators import coerce
 from msgsql.spec import parse_schema
 
 PARSED = "__msg"
-MALFORMED = "__malformed"
+VALUES = "__values"
 
-# Text after a closing brace that may lie outside of the message's object. Only
-# messages with such text (or with nested objects that look like it) are parsed
-# again to find out.
-_MAY_GO_ON = r"\}\s*([^\s,}\]]|,\s*\{|[}\],]\s*$)"
+# Follows the message in the text that is parsed. A parser stops at the end of a
+# list, so only a list that ends with this mark shows that the message is one
+# whole value with nothing after it.
+END = "~end~"
 
 # Reasons a message cannot become a row at all.
 NULL_VALUE = "null_value"
@@ -52,39 +52,43 @@ def parse_struct(schema) -> T.StructType:
             continue
         dt = T.StringType() if tok == "string" else T.VariantType()
         fields.append(T.StructField(name, dt, True))
-    fields.append(T.StructField(MALFORMED, T.StringType(), True))
+    fields.append(T.StructField(END, T.StringType(), True))
     return T.StructType(fields)
 
 
-def parse_column(value: Column | str, schema) -> Column:
-    """One parse of the message text into the struct of ``parse_struct``; null if more text follows the value."""
+def parse_values(value: Column | str, schema) -> Column:
+    """The message text and the end mark as a list of structs (``parse_struct``), in one parse."""
     value = value if isinstance(value, Column) else F.col(value)
     return F.from_json(
-        F.when(~(value.rlike(_MAY_GO_ON) & ~one_value(value)), value),
-        parse_struct(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED,
-         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+        F.concat(F.lit("["), value, F.lit(f',{{"{END}":"1"}}]')),
+        T.ArrayType(parse_struct(schema)),
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
 
 
+def one_object(values: Column) -> Column:
+    """The message's struct; null unless the message is exactly one JSON object."""
+    return F.when((F.size(values) == 2) & (values[1][END] == "1"), values[0])
+
+
 def one_value(value: Column) -> Column:
-    """Whether the text is exactly one JSON value. The parsers alone stop at the end of the first."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    return F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
+    """Whether the text is exactly one JSON value."""
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{END}"]'))), "$", "array<string>")
+    return F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == END), F.lit(False))
 
 
 def message_kind(value: Column, parsed: Column) -> Column:
     """``object`` for a JSON object, else why the message cannot become a row.
 
-    Malformed text and valid JSON that is not an object are both flagged by the
-    single parse; only those rare rows are parsed again to tell them apart.
+    The single parse flags both malformed text and valid JSON that is not an
+    object; only those rare rows are parsed again to tell them apart.
     """
     return (
-        F.when(value.isNull(), F.lit(NULL_VALUE))
+        F.when(parsed.isNotNull(), F.lit("object"))
+        .when(value.isNull(), F.lit(NULL_VALUE))
         .when(value.rlike(r"^\s*$"), F.lit(EMPTY))
-        .when(parsed.isNull() | parsed[MALFORMED].isNotNull(),
-              F.when(one_value(value), F.lit(NOT_OBJECT)).otherwise(F.lit(MALFORMED_TEXT)))
-        .otherwise(F.lit("object"))
+        .when(one_value(value), F.lit(NOT_OBJECT))
+        .otherwise(F.lit(MALFORMED_TEXT))
     )
 
 
@@ -130,7 +134,8 @@ def _parsed_frame(df: DataFrame, schema, value_col: str) -> DataFrame:
     # The parse is bound to a row by a generator, so that later filters and
     # projections reference its result instead of copying the parse into each
     # expression that uses a field.
-    return df.select("*", F.inline(F.array(F.struct(parse_column(value_col, schema).alias(PARSED)))))
+    bound = df.select("*", F.inline(F.array(F.struct(parse_values(value_col, schema).alias(VALUES)))))
+    return bound.withColumn(PARSED, one_object(F.col(VALUES))).drop(VALUES)
 
 
 def decode(df: DataFrame, schema, mode: str = "permissive", value_col: str = "value",

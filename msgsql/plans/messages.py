@@ -206,7 +206,7 @@ def undeclared_keys(spark: SparkSession, folder: str) -> DataFrame:
     object messages, whether the declared schema has it (exactly, case
     included), and how many messages carry it."""
     declared = [n for n, _ in PROFILE_SCHEMA]
-    recs = records(spark, folder, INBOUND)
+    recs = with_message_kind(records(spark, folder, INBOUND)).filter(F.col("message_kind") == "object")
     keys = recs.select(F.explode(F.array_distinct(F.json_object_keys("value"))).alias("key"))
     return (keys.groupBy("key").agg(F.count(F.lit(1)).alias("messages"))
             .select("key", F.col("key").isin(declared).alias("declared"), "messages"))

@@ -15,7 +15,9 @@ def _decode(spark, token, messages, mode="permissive"):
     return [r.x for r in out]
 
 
-BAD = ["{bad", "[1]", "", None, "null", '"ping"', "   "]
+# More text follows the object, or it isn't closed.
+NOT_ONE_VALUE = ['{"x":1}]', '{"x":1}] y', '{"x":1}, 5', '{"x":1},"b":1', '{"x":1}{"x":2}', '{"x":1}}', '{"x":1},', '{"x":{"b":1}', '{"x":[1', "5]"]
+BAD = ["{bad", "[1]", "", None, "null", '"ping"', "   ", *NOT_ONE_VALUE]
 
 
 @pytest.mark.parametrize("token,messages,expected", [
@@ -47,6 +49,18 @@ def test_non_objects_give_nulls(spark):
     assert _decode(spark, "int", BAD) == [None] * len(BAD)
 
 
+def test_messages_that_go_on_are_malformed(spark):
+    df = spark.createDataFrame([(m,) for m in NOT_ONE_VALUE], "value string")
+    assert {r.message_kind for r in with_message_kind(df).collect()} == {"malformed"}
+    assert {r.reason for r in rejections(df, {"x": "int"}).collect()} == {"malformed"}
+
+
+def test_one_parse_per_message(spark):
+    plan = decode(spark.range(1).selectExpr("'{}' || id as value"), {"x": "int", "y": "string"}, with_kind=True)
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("from_json(") == 1
+
+
 def test_maps(spark):
     got = _decode(spark, "map<string, string>", ['{"x":{"a":1,"b":"s","c":null,"d":{"z":1}}}', '{"x":{}}', "{}"])
     assert got == [{"a": "1", "b": "s", "c": None, "d": '{"z":1}'}, None, None]
