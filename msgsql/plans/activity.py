@@ -79,3 +79,23 @@ def activity_lookup(spark: SparkSession, folder: str, url: str = LOOKUP_URL, tim
         F.lit(None).cast("string").alias("body"))
     answers = http_enrich(requests, catalogue_transport(entries), timeout, keep=tuple(POSITION))
     return written_once(answers.select(*POSITION, "request_url", "status", "response"), "activity_lookup")
+
+
+def user_channel_spend(spark: SparkSession, folder: str, most_channels: int = 10_000) -> DataFrame:
+    """Each user's spend per sales channel, through a table with a column per channel.
+
+    The channels come from the data, a missing one included.  More than
+    ``most_channels`` are an error, as a table can't have that many columns.
+    """
+    rows = (activity(spark, folder, ["user", "attrs", "amount"], keep=())
+            .select("user", F.try_element_at("attrs", F.lit("channel")).alias("channel"), "amount"))
+    sums = written_once(rows.groupBy("user", "channel").agg(F.sum("amount").alias("spend")), "channel_sums")
+    found = [r["channel"] for r in sums.select("channel").distinct().orderBy("channel").limit(most_channels + 1).collect()]
+    if len(found) > most_channels:
+        raise ValueError(f"more than {most_channels} sales channels")
+    channels = F.broadcast(spark.createDataFrame(list(enumerate(found)), "no int, channel string"))
+    numbers = [str(i) for i in range(len(found))]
+    wide = written_once(sums.join(channels, sums["channel"].eqNullSafe(channels["channel"])).groupBy("user").pivot("no", list(range(len(found))))
+                        .agg(F.sum("spend")).select("user", *[F.col(n).alias(f"spend_{n}") for n in numbers]), "user_channel_spend")
+    cells = F.array(*[f"spend_{n}" for n in numbers]).cast("array<double>")
+    return wide.select("user", F.posexplode(cells).alias("no", "spend")).join(channels, "no").select("user", "channel", "spend")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msgsql.plans import activity, conformance, http, jobs, messages, profiles, streams, topics
+from msgsql.plans import activity, conformance, delivery, http, inventory, jobs, messages, profiles, streams, topics
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "kafka_source": streams.kafka_source,
@@ -87,4 +87,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "order_number_check_job": jobs.order_number_check_job,
     "replay_across_files": streams.replay_across_files,
     "strict_job_quarantine": jobs.strict_job_quarantine,
+    "activity_profile_pairs": conformance.activity_profile_pairs,
+    "profile_recent_ages": conformance.profile_recent_ages,
+    "committed_resume_job": delivery.committed_resume,
+    "sink_retry_job": delivery.items_job_retried,
+    "activity_field_inventory": inventory.activity_fields,
+    "distinct_names_trailing_day": topics.distinct_names_trailing,
+    "user_channel_spend": activity.user_channel_spend,
+    "capture_reconciliation_job": inventory.capture_differences,
+    "item_count_chain_job": jobs.item_counts_chained,
 }

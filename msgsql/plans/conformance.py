@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgsql.operators.sequence import running_totals, sequence_with_previous
+from msgsql.operators.bands import pairs_in_band
+from msgsql.operators.sequence import moving_extremes, running_totals, sequence_with_previous
 from msgsql.operators.skew import join_in_parts, join_per_key
 from msgsql.operators.transform import sql_transform
 from msgsql.plans.messages import activity, profiles
@@ -230,3 +231,21 @@ def sql_theta_join(spark: SparkSession, folder: str, window_seconds: int = 60) -
     return (counted.filter(F.col("sign") != 0)
             .groupBy(F.col("lp").alias("kafka_partition"), F.col("lo").alias("msg_offset"))
             .agg(F.sum(F.col("sign") * F.col("c")).cast("bigint").alias("recent_profile_msgs")))
+
+
+def activity_profile_pairs(spark: SparkSession, folder: str, window_seconds: int = 60) -> DataFrame:
+    """Each activity record with every profile message of its user from the minute before it."""
+    position = ("kafka_partition", "msg_offset", "ingest_ts")
+    acts = activity(spark, folder, ["user"], keep=position).select(
+        F.col("kafka_partition").alias("activity_partition"), F.col("msg_offset").alias("activity_offset"), "ingest_ts", "user")
+    known = profiles(spark, folder, keep=position).select(
+        F.col("kafka_partition").alias("profile_partition"), F.col("msg_offset").alias("profile_offset"), "ingest_ts", F.col("name").alias("user"), "age")
+    return pairs_in_band(acts, known, "user", "ingest_ts", window_seconds).select(
+        "activity_partition", "activity_offset", "profile_partition", "profile_offset", "user", "age")
+
+
+def profile_recent_ages(spark: SparkSession, folder: str, minutes: int = 10) -> DataFrame:
+    """For each profile message, the lowest and highest age under its name in the last ten minutes."""
+    rows = profiles(spark, folder, keep=("kafka_partition", "msg_offset", "ingest_ts"))
+    frames = moving_extremes(rows, ["name"], "ingest_ts", ["kafka_partition", "msg_offset"], "age", 60 * minutes)
+    return frames.select("kafka_partition", "msg_offset", "name", F.col("lowest").alias("min_age"), F.col("highest").alias("max_age"), F.col("rows").alias("messages"))

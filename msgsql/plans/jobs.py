@@ -66,6 +66,16 @@ ITEMS_JOB = JobSpec(
     decode_mode="permissive",
 )
 
+# Counts what the item-flattening job sends.
+ITEM_COUNTS_JOB = JobSpec(
+    name="item_counts", source_topic="activity-items", sink_topic="item-counts", group_id="item-counter",
+    trigger_seconds=2,
+    source_schema=parse_schema('{"order_no": "long", "sku": "string", "day": "date"}'),
+    sink_schema=parse_schema('{"sku": "string", "day": "date", "items": "long", "orders": "long"}'),
+    sql="select sku, day, count(*) as items, count(distinct order_no) as orders from source group by sku, day",
+    decode_mode="permissive",
+)
+
 # The typed activity job: all fifteen field types decoded, six re-emitted.
 TYPED_JOB = JobSpec(
     name="activity_types", source_topic="activity-feed", sink_topic="activity-typed", group_id="activity-shaper",
@@ -228,6 +238,15 @@ def activity_items_job(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder, ITEMS_JOB)
 
 
+def item_counts_chained(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered items per SKU and day, by a second job that reads what the item-flattening job wrote."""
+    topic = f"{run_dir(spark, 'item_counts')}/{ITEMS_JOB.sink_topic}"
+    _job(spark, folder, ITEMS_JOB).write.text(topic)
+    spec = ITEM_COUNTS_JOB
+    prepare(spark, spec)
+    return project_sink(sql_transform(decode(spark.read.text(topic), spec.source_schema, spec.decode_mode), spec.sql), spec.sink_schema)
+
+
 def order_number_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each activity record's order number has the right check digit."""
     return _job(spark, folder, ORDER_CHECK_JOB)

@@ -444,6 +444,53 @@ FROM (SELECT unnest(json_keys(value::JSON)) AS key
       WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT')
 GROUP BY key"""
 
+ACTIVITY_PROFILE_PAIRS = BOTH_CTE + """
+SELECT a.kafka_partition AS activity_partition, a.msg_offset AS activity_offset, p.kafka_partition AS profile_partition,
+       p.msg_offset AS profile_offset, a."user", p.age
+FROM activity_rows a JOIN profile_rows p
+  ON p.name = a."user" AND p.ingest_ts BETWEEN a.ingest_ts - INTERVAL 60 SECOND AND a.ingest_ts"""
+
+RECENT_AGE_RANGES = DECODED_PROFILES_CTE + """
+SELECT kafka_partition, msg_offset, name, min(age) OVER w AS min_age, max(age) OVER w AS max_age, count(*) OVER w AS messages
+FROM profile_rows
+WINDOW w AS (PARTITION BY name ORDER BY ingest_ts RANGE BETWEEN INTERVAL 10 MINUTE PRECEDING AND CURRENT ROW)"""
+
+CHANNEL_SPEND = ACTIVITY_CTE + """
+SELECT u."user", c.channel, sum(a.amount) AS spend
+FROM (SELECT DISTINCT "user" FROM activity_rows) u CROSS JOIN (SELECT DISTINCT channel FROM activity_rows) c
+LEFT JOIN activity_rows a ON a."user" IS NOT DISTINCT FROM u."user" AND a.channel IS NOT DISTINCT FROM c.channel
+GROUP BY u."user", c.channel"""
+
+ITEM_COUNTS = ACTIVITY_CTE + f""",
+items AS (SELECT order_no, day, unnest(json_extract(j, '$.items[*]')) AS it
+          FROM activity_rows WHERE {_t('j', '$.items')} = 'ARRAY'),
+sold AS (SELECT order_no, day, CASE WHEN json_type(it) = 'OBJECT' THEN {text_rule('it', '$.sku')} END AS sku FROM items)
+SELECT sku, day, count(*) AS items, count(DISTINCT order_no) AS orders FROM sold GROUP BY sku, day"""
+
+CAPTURE_DIFFERENCES = DECODED_PROFILES_CTE + f""",
+first_delivery AS (
+  SELECT arg_min(value, (segment_no, delivery_id)) FILTER (WHERE true) AS v, arg_min(value IS NULL, (segment_no, delivery_id)) AS no_value
+  FROM replay_deliveries GROUP BY topic, kafka_partition, msg_offset),
+history AS (
+  SELECT CASE WHEN NOT no_value AND json_valid(v) AND json_type(v::JSON) = 'OBJECT' THEN v::JSON END AS j FROM first_delivery),
+sides AS (
+  SELECT name, age, score, 1 AS live, 0 AS history FROM profile_rows
+  UNION ALL
+  SELECT {text_rule('j', '$.name')}, {int_rule('j', '$.age')}, {int_list_rule('j', '$.score')}, 0, 1 FROM history)
+SELECT name, age, score, sum(live) AS live_n, sum(history) AS history_n FROM sides
+GROUP BY name, age, score HAVING sum(live) <> sum(history)"""
+
+RESUMED_MESSAGES = DECODED_PROFILES_CTE + """,
+c AS (
+  SELECT kafka_partition, arg_max(committed_offset, (committed_at, committed_offset)) AS resume_offset
+  FROM consumer_offsets WHERE group_id = 'profile-enricher' AND topic = 'profile-updates' GROUP BY ALL),
+d AS (SELECT p.*, CAST(('0x' || substr(md5(coalesce(name, 'null')), 1, 8)) AS BIGINT) % 10 AS digit
+      FROM profile_rows p JOIN c ON c.kafka_partition = p.kafka_partition AND p.msg_offset >= c.resume_offset
+      WHERE j IS NOT NULL)
+SELECT kafka_partition, msg_offset, """ + message(("newname", "coalesce(name, 'null') || digit"), ("city", "'bj' || digit"),
+                                                  ("age", "age"), ("score", "score")) + """ AS value
+FROM d"""
+
 # Job name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
     "kafka_source": CAPTURED_RECORDS,
@@ -503,4 +550,10 @@ REFERENCE_SQL: dict[str, str] = {
     "sql_sliding_buckets": SLIDING_TEN_MINUTE_WINDOWS,
     "endpoint_health": ENDPOINT_HEALTH,
     "undeclared_keys": TOP_LEVEL_KEYS,
+    "activity_profile_pairs": ACTIVITY_PROFILE_PAIRS,
+    "profile_recent_ages": RECENT_AGE_RANGES,
+    "user_channel_spend": CHANNEL_SPEND,
+    "item_count_chain_job": ITEM_COUNTS,
+    "capture_reconciliation_job": CAPTURE_DIFFERENCES,
+    "committed_resume_job": RESUMED_MESSAGES,
 }

@@ -45,18 +45,19 @@ def prepare(spark: SparkSession, spec: JobSpec, overrides: dict[str, Callable] |
 
 
 def job_output(records: DataFrame, spec: JobSpec, batch_seconds: int | None = None,
-               quarantine: bool = False, date_format: str = "iso") -> DataFrame:
+               quarantine: bool = False, date_format: str = "iso", keep: tuple[str, ...] = ()) -> DataFrame:
     """Output messages of a job for a set of records (one row per record).
 
     ``quarantine`` leaves out records whose message is not a JSON object
     (they go to the side output, see ``unusable_records``).  With
     ``batch_seconds`` the view has a ``batch_start`` column, and the output
-    keeps it when the statement returns it.
+    keeps it when the statement returns it.  So it does with the record columns
+    that ``keep`` names.
     """
-    keep: list[str] = []
+    keep = list(keep)
     if batch_seconds:
         records = records.withColumn(BATCH_START, batch_start("ingest_ts", batch_seconds))
-        keep = [BATCH_START]
+        keep.append(BATCH_START)
     if not quarantine:
         rows = decode(records, spec.source_schema, spec.decode_mode, keep=keep)
     elif spec.decode_mode == "strict":

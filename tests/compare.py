@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("inbound_messages", "activity_messages", "consumer_offsets", "http_requests", "endpoints", "job_specs")
+TABLES = ("inbound_messages", "activity_messages", "consumer_offsets", "http_requests", "endpoints", "job_specs", "replay_deliveries")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -9,7 +9,7 @@ from msgsql.plans.reference_sql import REFERENCE_SQL
 # Output messages are compared as parsed JSON.
 JSON_COLUMNS = {
     "json_encode", "encode_null", "encode_date", "encode_arrays", "default_job_batch", "default_job_stream",
-    "profile_tag_job", "activity_items_job", "file_sink_by_batch",
+    "profile_tag_job", "activity_items_job", "file_sink_by_batch", "committed_resume_job",
 }
 
 
