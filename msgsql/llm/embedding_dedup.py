@@ -23,7 +23,7 @@ SIMILARITY = 0.9
 #: Share of pairs at the very threshold that may go unseen; of closer pairs it is far less.
 MISSED = 0.001
 #: Vectors that a bucket of unlike vectors holds on average.
-BUCKET = 32
+BUCKET = 128
 #: Larger buckets are compared in parts of this many vectors, two parts to a task's step.
 PART = 512
 
@@ -35,6 +35,13 @@ def table_sizes(vectors: int, similarity: float, missed: float) -> tuple[int, in
     return bits, math.ceil(math.log(missed) / math.log1p(-same))
 
 
+def units(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length 1, in double precision."""
+    vectors = vectors.astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
+
+
 def codes(vectors: np.ndarray, bits: int, tables: int) -> np.ndarray:
     planes = np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1], bits * tables))
     sides = (vectors @ planes > 0).reshape(len(vectors), tables, bits)
@@ -76,6 +83,8 @@ def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     """
     spark = rows.sparkSession
     shared_dir(spark)
+    # Vectors travel as they are stored; single-precision ones take half the room.
+    stored_as = np.float32 if rows.schema[vector].dataType.simpleString() == "array<float>" else np.float64
     rows = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     usable = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("vector", F.when(usable, F.col("vector"))).withColumn("name", F.sha2(F.to_json(F.struct("vector")), 256))
@@ -90,10 +99,8 @@ def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
             for size in np.unique(sizes):
                 at = np.flatnonzero(sizes == size)
                 x = flat[(np.cumsum(sizes) - sizes)[at][:, None] + np.arange(size)]
-                x = x / np.abs(x).max(axis=1, keepdims=True)
-                x /= np.sqrt((x * x).sum(axis=1, keepdims=True))
-                code = codes(x, bits, tables)
-                packed = [pa.array([r.tobytes() for r in part], pa.binary()) for part in (x, code.astype(np.int32))]
+                code = codes(units(x), bits, tables)
+                packed = [pa.array([r.tobytes() for r in part], pa.binary()) for part in (x.astype(stored_as), code.astype(np.int32))]
                 ids, copies = (batch.column(c).take(pa.array(at)) for c in (0, 1))
                 for t in range(tables):
                     yield pa.RecordBatch.from_arrays([ids, copies, pa.array(code[:, t] + (t << 30) + (int(size) << 44)), *packed], ["id", "copies", "bucket", "vector", "code"])
@@ -108,8 +115,8 @@ def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in groups(batches, 3):
             ids, copies, part = (cell.column(c).to_numpy() for c in (4, 5, 3))
-            x, code = (np.frombuffer(b"".join(cell.column(c).to_pylist()), kind).reshape(len(ids), -1) for c, kind in ((6, np.float64), (7, np.int32)))
-            found = list(compare(ids, copies, part, x, code, (cell.column(0)[0].as_py() >> 30) & 0x3FFF, similarity))
+            x, code = (np.frombuffer(b"".join(cell.column(c).to_pylist()), kind).reshape(len(ids), -1) for c, kind in ((6, stored_as), (7, np.int32)))
+            found = list(compare(ids, copies, part, units(x), code, (cell.column(0)[0].as_py() >> 30) & 0x3FFF, similarity))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], ["id", "links", "least"])
 

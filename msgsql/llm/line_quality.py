@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgsql.llm.blocks import text_blocks
+from msgsql.llm.labels import held_out, labelled_texts
 from msgsql.sources.tables import read_table
 
 #: Labelled documents to learn from, at most; which ones depends on a hash of their key.
@@ -152,18 +153,18 @@ def features_of(batch: pa.RecordBatch) -> Iterator[tuple[slice, list[np.ndarray]
         yield rows, [line_features(data[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
 
 
-def learn_quality(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> LineField:
-    """Learns from rows with ``doc_id``, ``text`` and ``label`` (1 is good). Rows without a label are left out."""
+def learn_quality(labelled: DataFrame) -> LineField:
+    """Learns from rows with ``text`` and ``label`` (1 is good). Without rows of both labels, every document scores one half."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, found in features_of(batch):
-                yield pa.RecordBatch.from_arrays([batch.column(1)[rows], pa.array([f.astype(np.float32).tobytes() for f in found], pa.binary())], ["label", "features"])
+                yield pa.RecordBatch.from_arrays([batch.column(1)[rows], batch.column(2)[rows], pa.array([f.astype(np.float32).tobytes() for f in found], pa.binary())], ["label", "place", "features"])
 
-    chosen = labelled.where("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"), F.xxhash64("doc_id").alias("order")).orderBy("order").limit(most)
-    rows = chosen.select("text", "label").mapInArrow(measure, "label int, features binary").collect()
+    rows = labelled.select("text", "label", F.xxhash64("doc_id").alias("place")).mapInArrow(measure, "label int, place long, features binary").collect()
+    rows.sort(key=lambda r: r["place"])  # tasks end in any order, and sums of many numbers depend on theirs
     if len({r["label"] for r in rows}) < 2:
-        raise ValueError("quality can't be learned without documents of both labels")
+        return LineField(np.zeros((len(FEATURES), RANGES - 1)), np.zeros(3 * len(FEATURES) * RANGES + 1), np.zeros((2, 2)), (0.0, 0.0))
     return LineField.train([np.frombuffer(r["features"], np.float32).reshape(-1, len(FEATURES)).astype(float) for r in rows], np.array([r["label"] for r in rows]))
 
 
@@ -192,14 +193,9 @@ def without_bad(docs: DataFrame, field: LineField, text: str = "text") -> DataFr
     return docs.where(score(F.coalesce(text, F.lit(""))) >= 0.5)
 
 
-def held_out(key: str = "doc_id"):
-    """A third of all documents, chosen by a hash of their key: no model learns from them."""
-    return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
-
-
-def learn_from_labels(docs: DataFrame, labels: DataFrame) -> LineField:
+def learn_from_labels(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> LineField:
     """Learns from the labelled documents that aren't held out."""
-    return learn_quality(docs.where(~held_out()).join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id").select("doc_id", "text", "label"))
+    return learn_quality(labelled_texts(docs, labels.where(~held_out()).select("doc_id", F.col("quality").alias("label")), most))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

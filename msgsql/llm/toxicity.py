@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgsql.llm.blocks import text_blocks
-from msgsql.llm.line_quality import held_out
+from msgsql.llm.labels import held_out, labelled_texts
 from msgsql.llm.near_dedup import FACTORS, shingles
 from msgsql.llm.words import NOT_ALPHANUMERIC, word_hashes
 from msgsql.session import shared_dir
@@ -77,13 +77,13 @@ def telling_terms(labelled: DataFrame, key: str = "doc_id") -> list[int]:
 
     labelled = labelled.select("text", F.col(key).alias("key"), "label")
     rows = labelled.mapInArrow(sketch, f"key {kind}, label int, sketch binary").collect()
+    if len({r["label"] for r in rows}) < 2:
+        return []
     case = cases(np.array([np.frombuffer(r["sketch"], np.uint64) for r in rows]).reshape(len(rows), -1))
     known = labelled.sparkSession.createDataFrame([(r["key"], int(c), r["label"]) for r, c in zip(rows, case, strict=True)], f"key {kind}, case long, label int")
     found = labelled.mapInArrow(terms, f"term long, key {kind}").join(F.broadcast(known), "key").select("term", "case", "label").distinct()
     counts = found.groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).where("toxic + clean > 2").checkpoint()
     n1, n0 = (float(len({c for r, c in zip(rows, case, strict=True) if r["label"] == y})) for y in (1, 0))
-    if not n1 or not n0:
-        raise ValueError("toxicity can't be learned without documents of both labels")
     # Likelihood ratio of presence under each label; by chance alone, the largest of n terms stays near 2 ln n.
     total = F.col("toxic") + F.col("clean")
 
@@ -141,7 +141,8 @@ class ExampleIndex:
         self.idf, self.keys, self.labels = idf, np.array(keys), np.array(labels, float)
         sizes = np.array([len(t) for t in terms], np.int64)
         bare = self.labels[sizes == 0]
-        self.prior = (bare.sum() + 0.01) / (len(bare) + 1)
+        # Examples of one label tell nothing.
+        self.prior = (bare.sum() + 0.01) / (len(bare) + 1) if len(set(labels)) > 1 else 0.5
         example = np.repeat(np.arange(len(keys)), sizes)
         term = np.concatenate([np.array(t, np.int64) for t in terms]) if len(terms) else example
         weight = (1 + np.log(np.concatenate([np.array(t, float) for t in times]))) * idf[term] if len(term) else np.zeros(0)
@@ -192,12 +193,11 @@ class ExampleIndex:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most: int = TRAINING_DOCUMENTS) -> tuple[list[int], ExampleIndex, DataFrame]:
     """The telling terms, the index of labelled examples, and the terms' counts in all documents.
 
-    ``labels`` has ``key`` and ``label`` (1 is toxic) of the documents to learn from; rows without a label are left out.
+    ``labels`` has ``key`` and ``label`` (1 is toxic) of the documents to learn from; see ``labelled_texts``.
     How rare a term is follows from all documents.
     """
     shared_dir(docs.sparkSession)
-    labels = labels.where("label in (0, 1)").select(key, F.col("label").cast("int").alias("label"))
-    chosen = docs.select(key, "text").join(labels, key).orderBy(F.xxhash64(key)).limit(most).checkpoint()
+    chosen = labelled_texts(docs, labels, most, key).checkpoint()
     terms = telling_terms(chosen, key)
     found = term_counts(docs, terms, key).checkpoint()
     seen = {r["term"]: r["count"] for r in found.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}  # MAX_TERMS at most
@@ -210,7 +210,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most
 def with_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most: int = TRAINING_DOCUMENTS) -> DataFrame:
     """``key``, ``score`` (0 to 1) and ``evidence`` (the nearest examples) of every row's whole ``text``.
 
-    Null and empty texts score as examples without any telling term do. See ``learn_toxicity`` for ``labels``.
+    Null and empty texts score as examples without any telling term do. Without examples of both labels, every text
+    scores one half. See ``learn_toxicity`` for ``labels``.
     """
     _, examples, found = learn_toxicity(docs, labels, key, most)
     index = docs.sparkSession.sparkContext.broadcast(examples)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from msgsql.llm.blocks import worker_cache
+from msgsql.llm.blocks import BLOCK_BYTES, worker_cache
 
 #: ASCII white space, which parts words here.
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -19,20 +19,27 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _tables(separators: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Whether a byte belongs to a word, its number (the same for a letter of either case), and powers of an odd base
-    with their inverses modulo 2**64."""
+def _bytes(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a byte belongs to a word, and its number (the same for a letter of either case)."""
     cache = worker_cache()
-    known = cache.get(("words", separators))
-    if known is None or len(known[2]) < length:
+    if ("words", separators) not in cache:
         inside = np.ones(256, bool)
         inside[list(separators)] = False
         number = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         number[ord("A"):ord("Z") + 1] = number[ord("a"):ord("z") + 1]
-        base = 0xD1342543DE82EF95
-        size = max(1 << 21, 2 * length)
-        powers, inverses = (np.cumprod(np.full(size, b, np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
-        known = cache["words", separators] = inside, number, powers, inverses
+        cache["words", separators] = inside, number
+    return cache["words", separators]
+
+
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd base and of its inverse modulo 2**64. Those for a block are kept, longer ones made when needed."""
+    cache = worker_cache()
+    known = cache.get("powers")
+    if known is None or len(known[0]) < length:
+        base, size = 0xD1342543DE82EF95, max(length, BLOCK_BYTES + 1)
+        known = tuple(np.cumprod(np.full(size, b, np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
+        if size == BLOCK_BYTES + 1:
+            cache["powers"] = known
     return known
 
 
@@ -42,7 +49,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE
     ``offsets`` parts the bytes into texts, and words end with their text.
     """
     n = len(data)
-    inside, number, powers, inverses = _tables(separators, n + 1)
+    inside, number = _bytes(separators)
+    powers, inverses = _powers(n + 1)
     word = np.zeros(n + 1, bool)
     word[:n] = inside[data]
     begins = word[:n].copy()
