@@ -226,8 +226,9 @@ def pair_keys(words: Words, data: np.ndarray, offsets: np.ndarray) -> tuple[np.n
     return at, counts, context, first
 
 
-def learn_pairs(docs: DataFrame, words: Words, shards: int) -> np.ndarray:
-    """Writes the second level. Returns the share of the single-word probability for contexts of each size."""
+def learn_pairs(docs: DataFrame, words: Words, shards: int) -> tuple[np.ndarray, frozenset[int]]:
+    """Writes the second level. Returns the share of the single-word probability for contexts of each size, and the
+    numbers of the shards written."""
 
     def found(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at, _, context, _ = pair_keys(opened(words), data, offsets)
@@ -248,7 +249,8 @@ def learn_pairs(docs: DataFrame, words: Words, shards: int) -> np.ndarray:
             context, word, total = parted(keys)
             low = int(context[0])
             pointers = Pointers.of(np.searchsorted(context, np.arange(low, int(context[-1]) + 2)))
-            stored = np.minimum(np.round(-np.log2(counts / total) * STEPS), 255).astype(np.uint8)
+            stored = np.round(-np.log2(counts / total) * STEPS).astype(np.uint16)
+            stored = stored.astype(np.uint8) if stored.max() < 256 else stored
             save(words.folder, f"pairs-{number}", words=word.astype(np.uint32), chances=stored, first=np.array([low, context[-1]]),
                  low=pointers.low, high=pointers.high, ones=pointers.ones)
             # How well each share would have foretold every pair from all others.
@@ -256,27 +258,28 @@ def learn_pairs(docs: DataFrame, words: Words, shards: int) -> np.ndarray:
             others = (counts - 1) / np.maximum(total - 1, 1)
             size = np.log2(total).astype(np.int64)
             gain = np.stack([np.bincount(size, counts * np.log(s * single + (1 - s) * others), 64) for s in SHARES], 1)
-            yield pa.RecordBatch.from_arrays([pa.array([gain.tobytes()], pa.binary())], ["gain"])
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([gain.tobytes()], pa.binary())], ["shard", "gain"])
 
-    rows = counted(docs, found, shard).mapInArrow(write, "gain binary").collect()  # one small table for each shard
+    if words.distinct >= 1 << 32:
+        raise ValueError("the model numbers words with 32 bits, and there are more different ones")
+    rows = counted(docs, found, shard).mapInArrow(write, "shard long, gain binary").collect()  # one small table for each shard
     gain = sum((np.frombuffer(r["gain"]).reshape(64, -1) for r in rows), np.zeros((64, len(SHARES))))
     gain[:, -1] += 1e-9  # without any pair, the single-word probability
-    return SHARES[gain.argmax(1)]
+    return SHARES[gain.argmax(1)], frozenset(r["shard"] for r in rows)
 
 
 class Pairs:
     """The second level, each shard opened when first needed."""
 
-    def __init__(self, folder: str):
-        self.folder, self.shards = folder, {}
+    def __init__(self, folder: str, written: frozenset[int]):
+        self.folder, self.written, self.shards = folder, written, {}
 
     def shard(self, number: int):
+        if number not in self.written:
+            return None  # no pair fell there
         if number not in self.shards:
-            try:
-                parts = [load(self.folder, f"pairs-{number}", p) for p in ("words", "chances", "first", "low", "high", "ones")]
-                self.shards[number] = (*parts[:3], Pointers(*parts[3:]))
-            except FileNotFoundError:
-                self.shards[number] = None  # no pair fell there
+            parts = [load(self.folder, f"pairs-{number}", p) for p in ("words", "chances", "first", "low", "high", "ones")]
+            self.shards[number] = (*parts[:3], Pointers(*parts[3:]))
         return self.shards[number]
 
     def chances(self, number: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -299,10 +302,10 @@ class Pairs:
         return out
 
 
-def score_texts(docs: DataFrame, words: Words, shares: np.ndarray, shards: int, key: str) -> DataFrame:
+def score_texts(docs: DataFrame, words: Words, shares: np.ndarray, written: frozenset[int], shards: int, key: str) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, cache = opened(words), worker_cache()
-        pairs = cache.setdefault(("pairs", words.folder), Pairs(words.folder))
+        pairs = cache.setdefault(("pairs", words.folder), Pairs(words.folder, written))
         for batch in batches:
             for rows, data, offsets in text_blocks(batch):
                 at, counts, context, first = pair_keys(known, data, offsets)
@@ -318,6 +321,10 @@ def score_texts(docs: DataFrame, words: Words, shares: np.ndarray, shards: int,
                     seen = np.concatenate([pairs.chances(int(shard[a]), before[a:b], word[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
                     share = shares[np.log2(total).astype(np.int64)]
                     chance[both] = share[which] * single[both] + ((1 - share) * seen)[which]
+                new = np.flatnonzero((at < 0) & (context >= 0))
+                if len(new):  # unseen words share what the context leaves to single words
+                    before, which = np.unique(context[new], return_inverse=True)
+                    chance[new] *= shares[np.log2(known.take(known.counts, before)).astype(np.int64)][which]
                 sums = [np.add.reduceat(x, first[:-1]) for x in ((counts > 0).astype(np.int64), np.log10(single), np.log10(chance))]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[rows], *map(pa.array, (np.diff(first), *sums))], ["key", "n_tokens", "n_known", "base_score", "score"])
 
@@ -336,8 +343,8 @@ def score_by_corpus(docs: DataFrame, training: DataFrame, key: str = "doc_id") -
     folder = local_path(run_dir(spark, "language-model"))
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     words = learn_words(training, folder, shards)
-    shares = learn_pairs(training, words, shards) if words.distinct else np.ones(64)
-    return score_texts(docs, words, shares, shards, key).withColumn("train_tokens", F.lit(words.total).cast("long"))
+    shares, written = learn_pairs(training, words, shards) if words.distinct else (np.ones(64), frozenset())
+    return score_texts(docs, words, shares, written, shards, key).withColumn("train_tokens", F.lit(words.total).cast("long"))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,16 @@ MARKS = re.compile(
     r"alert|popup|modal|newsletter|subscribe|subscription|paywall|nav(?:bar|igation)?|menu|breadcrumbs?|sidebar|side|footer|masthead|"
     r"comments?|commentlist|disqus|replies|respond|responses|discussion|related|recommended|share|sharing|social|toolbar|pagination|"
     r"complementary|contentinfo|search|login|widget|hidden)(?=$|[\s_-]|\d)", re.I)
+#: Of these words, the ones that hardly ever name what an article is about. Others, such as "discussion", may be the name of
+#: one of its sections.
+SURROUNDS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|sponsor(?:ed)?|cookies?|gdpr|popup|modal|newsletter|paywall|nav(?:bar|igation)?|menu|breadcrumbs?|"
+    r"sidebar|footer|masthead|comments?|commentlist|disqus|respond|share|sharing|toolbar|pagination|complementary|contentinfo|widget)"
+    r"(?=$|[\s_]|-(?!\w*by-)|\d)", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: A part of an article with a name that may be its topic is prose if it has so many characters per tag, and at most this
+#: share of them in links.
+PROSE_DENSITY, PROSE_LINKS = 20, 0.3
 #: How surely an element is none of the article: a name that only holds such a word is often a wrapper's.
 PERHAPS, LIKELY = 1, 2
 #: Start tags that end an open element of these kinds.
@@ -43,12 +53,12 @@ SCOPES = frozenset("html body table ul ol dl div article section main".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "unread", "mark", "skip", "link", "children", "own_chars", "own_tags", "chars", "link_chars", "tags", "link_tags",
+    __slots__ = ("tag", "parent", "unread", "mark", "topic", "skip", "link", "children", "own_chars", "own_tags", "chars", "link_chars", "tags", "link_tags",
                  "density", "total", "first", "last")
 
     def __init__(self, tag: str, parent: Element | None, unread: bool, mark: int, link: bool):
         self.tag, self.parent, self.unread, self.mark, self.link = tag, parent, unread, mark, link
-        self.skip = unread
+        self.skip, self.topic = unread, False
         self.children: list[Element] = []
         self.own_chars = self.own_tags = self.chars = self.link_chars = self.tags = self.link_tags = self.first = self.last = 0
         self.density = self.total = 0.0
@@ -80,12 +90,13 @@ class PageReader(HTMLParser):
         up = self.at
         aside = tag in ASIDE or (tag == "header" and not self._inside("article"))
         self.at = Element(tag, up, up.unread or tag in UNREAD, LIKELY if aside else self._mark(tag, attrs), up.link or tag == "a")
+        self.at.topic = bool(self.at.mark) and not aside and self._may_be_topic(attrs)
         self.at.first = len(self.texts)
         up.children.append(self.at)
         self.order.append(self.at)
 
     def _mark(self, tag: str, attrs: list) -> int:
-        if tag in ("article", "main", "p") or tag in INLINE:
+        if tag in ("article", "main", "p") or tag in INLINE or tag in HEADINGS:
             return 0
         mark = PERHAPS if tag == "form" else 0
         for name, value in attrs:
@@ -97,6 +108,15 @@ class PageReader(HTMLParser):
                 mark = PERHAPS
         return mark
 
+    def _may_be_topic(self, attrs: list) -> bool:
+        """Whether the marks may name the topic of a section instead of what it is for."""
+        for name, value in attrs:
+            if name in ("hidden", "aria-hidden") or name == "style" and value and "none" in value:
+                return False
+            if name in ("class", "id", "role") and value and SURROUNDS.search(value):
+                return False
+        return True
+
     def _inside(self, tag: str) -> bool:
         x = self.at
         while x and x.tag != tag:
@@ -176,6 +196,9 @@ def keep_wrappers(page: PageReader) -> None:
         # A main or article element says where the article is; without one it is where the text is densest.
         named = [x for tag in ("main", "article") for x in page.order if x.tag == tag and not x.skip and x.chars]
         if named and least == PERHAPS:
+            if keep_topics(page):
+                skip_marked(page, PERHAPS)
+                measure(page)
             return  # no marks around it
         if named or least > PERHAPS:
             core = max(named or page.order, key=lambda x: x.chars if named else x.total)
@@ -183,12 +206,30 @@ def keep_wrappers(page: PageReader) -> None:
                 break
     else:
         return
-    while core:
-        core.mark, core = 0, core.parent
+    around = core
+    while around:
+        around.mark, around = 0, around.parent
+    keep_topics(page, core)
     skip_marked(page, PERHAPS)
     measure(page)
 
 
+def keep_topics(page: PageReader, core: Element | None = None) -> bool:
+    """Takes the marks off parts of the article that may be named by their topic and read as prose.
+
+    The article is ``core`` and every article or main element. Returns whether there were such parts; then the page must
+    be measured again.
+    """
+    maybe = [x for x in page.order if x.topic and x.mark and (page_part(x) or core and core.first <= x.first < core.last)]
+    if maybe:
+        skip_marked(page, LIKELY + 1)
+        measure(page)
+        for x in maybe:
+            if x.chars >= PROSE_DENSITY * max(1, x.tags) and x.link_chars <= PROSE_LINKS * x.chars:
+                x.mark = 0
+    return bool(maybe)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks parted by line feeds; empty if there is none."""
     if not html:

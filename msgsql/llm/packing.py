@@ -94,10 +94,9 @@ class WordTokenizer:
         self.number.new = []
 
     def ids(self, text: bytes) -> np.ndarray:
-        text = text.lower()
-        if b"<|" not in text:  # else a special token's string might be cut
-            text = LAST_SIGNS.sub(rb" \g<0>", text)
-        return self.ids_of(text.split())  # at ASCII white space
+        if b"<|" in text:  # the library looks for special tokens in the text as it is
+            return np.array(self.library.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
+        return self.ids_of(LAST_SIGNS.sub(rb" \g<0>", text.lower()).split())  # at ASCII white space
 
     def ids_of(self, words: list[bytes]) -> np.ndarray:
         if len(self.number) > MAX_WORDS:

@@ -5,7 +5,7 @@ import zlib
 
 import pytest
 
-from msgsql.llm import line_quality, token_counts, toxicity
+from msgsql.llm import language_model, line_quality, main_text, packing, token_counts, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -86,3 +86,45 @@ def test_token_counts_say_what_is_over_the_limit(spark, folder):
     got = token_counts.document_token_counts(spark, folder([(1, "a " * 1023 + "a", "en", "s"), (2, "a " * 1024 + "a", "en", "s"), (3, None, None, None)], []))
     assert got.columns[:4] == ["doc_id", "n_bytes", "n_tokens", "over_limit"]
     assert {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit) for r in got.collect()} == {1: (2047, 1024, False), 2: (2049, 1025, True), 3: (0, 0, False)}
+
+
+PROSE = "A sentence of some length that says what was found, and how it was found. " * 3
+
+
+@pytest.mark.parametrize("wrap", ["<article>{}</article>", "<main>{}</main>", '<div class="post">{}</div>'])
+def test_sections_named_by_their_topic_stay(wrap):
+    parts = [f"<p>{PROSE}</p>", f'<section id="discussion"><p>One {PROSE}</p></section>', f'<section id="related-work"><p>Two {PROSE}</p></section>',
+             f'<h2 id="search">Search</h2><p>{PROSE}</p><h2 id="notices">Notices</h2>', f'<div class="side-by-side"><p>Three {PROSE}</p></div>']
+    around = ['<div id="comments"><p>Nice {}</p></div>'.format(PROSE), f'<div class="ad"><p>Buy {PROSE}</p></div>', f'<div class="sidebar"><p>Old {PROSE}</p></div>',
+              '<div class="related">' + '<a href="x">Another article to read</a>' * 5 + "</div>", '<div id="search"><b>Find</b></div>']
+    page = "<html><body><nav><a>Home</a></nav>" + wrap.format("".join(parts + around)) + "<footer>Imprint</footer></body></html>"
+    text = main_text.main_text(page)
+    for kept in ("One A", "Two A", "Three A", "Search", "Notices"):
+        assert kept in text
+    for gone in ("Nice", "Buy", "Old", "Another", "Find", "Home", "Imprint"):
+        assert gone not in text
+
+
+def test_special_strings_in_capitals_are_tokenized_as_the_library_does():
+    import os
+
+    from tokenizers import Tokenizer
+
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    library, mine = Tokenizer.from_file(path), packing.word_tokenizer(path)
+    for text in ("<|ENDOFTEXT|>", "a <|endoftext|> b", "X<|StartOfText|>,", "A, b!", "<|", ""):
+        assert mine.ids(text.encode()).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_probabilities_of_all_texts_add_up_to_one(spark):
+    import itertools
+
+    # Every share after a word is a power of two, so stored probabilities are exact.
+    training = spark.createDataFrame([(i, t) for i, t in enumerate(["x", "x y", "y", "y"])], "doc_id long, text string")
+    texts = [" ".join(t) for n in range(7) for t in itertools.product(("x", "y", "unseen"), repeat=n)]
+    scored = language_model.score_by_corpus(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), training).collect()
+    by_length = [sum(10 ** r.score for r in scored if r.n_tokens == n) for n in range(1, 8)]
+    left = by_length[-1] * by_length[-1] / (by_length[-2] - by_length[-1])  # longer texts go on at the same rate
+    assert sum(by_length) + left == pytest.approx(1, abs=0.002)
