@@ -35,3 +35,4 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[s
         last = max(row + 1, int(np.searchsorted(ends, ends[row] + BLOCK_BYTES, "right")) - 1)
         yield slice(row, last), data[ends[row]:ends[last]], ends[row:last + 1] - ends[row]
         row = last
+    pa.default_memory_pool().release_unused()  # else a worker holds on to the room of all earlier batches

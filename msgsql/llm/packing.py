@@ -28,8 +28,8 @@ VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
 
-#: Words whose ids a worker remembers; it starts afresh beyond that. Bounds memory to about 250 MB.
-MAX_WORDS = 1_000_000
+#: Words whose ids a worker remembers; it starts afresh beyond that. Bounds memory to about 180 MB.
+MAX_WORDS = 700_000
 #: Punctuation that ends a word.
 LAST_SIGNS = re.compile(rb"(?<=[a-z0-9])[!-/:-@\[-`{-~]+(?=\s|$)")
 #: Documents of one length are ranked in this many parts.
