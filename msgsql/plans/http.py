@@ -24,11 +24,6 @@ def http_request_build(spark: SparkSession, folder: str) -> DataFrame:
                       "content_type", "sent_headers")
 
 
-def _enriched(spark: SparkSession, folder: str, method: str) -> DataFrame:
-    req = read_table(spark, folder, HTTP_REQUESTS).filter(F.upper("method") == method)
-    return service_table_enrich(req, read_table(spark, folder, ENDPOINTS))
-
-
 def written_once(answers: DataFrame, name: str) -> DataFrame:
     """Answers of calls, written before anyone reads them, so no later read
     makes a call again."""
@@ -37,30 +32,34 @@ def written_once(answers: DataFrame, name: str) -> DataFrame:
     return answers.sparkSession.read.parquet(out)
 
 
-def http_get_enrich(spark: SparkSession, folder: str, timeout: float = 10.0) -> DataFrame:
-    """The answer to every GET request, each called once and given ``timeout`` seconds.
+def _answered(spark: SparkSession, folder: str, requests: DataFrame, columns: list[str], name: str, timeout: float) -> DataFrame:
+    """``columns`` of the requests after each was called once, from the tasks.
 
-    The calls are answered from the catalogue, which goes to every task.  A
-    catalogue too large for that is joined to the requests instead.
+    The catalogue stands in for the services and goes to every task, so it must be small.
     """
-    columns = ["req_id", "request_url", "status", "response"]
-    entries = (read_table(spark, folder, ENDPOINTS).filter(F.upper("method") == "GET")
-               .orderBy("endpoint_id").limit(CATALOGUE_ROWS + 1).collect())
+    entries = read_table(spark, folder, ENDPOINTS).orderBy("endpoint_id").limit(CATALOGUE_ROWS + 1).collect()
     if len(entries) > CATALOGUE_ROWS:
-        return _enriched(spark, folder, "GET").select(*columns)
-    requests = read_table(spark, folder, HTTP_REQUESTS).filter(F.upper("method") == "GET")
+        raise ValueError(f"a catalogue of more than {CATALOGUE_ROWS} endpoints can't stand in for the services")
     answers = http_enrich(requests, catalogue_transport(entries), timeout, keep=("req_id",))
-    return written_once(answers.select(*columns), "http_get_enrich")
+    return written_once(answers.select(*columns), name)
+
+
+def http_get_enrich(spark: SparkSession, folder: str, timeout: float = 10.0) -> DataFrame:
+    """The answer to every GET request, each given ``timeout`` seconds."""
+    requests = read_table(spark, folder, HTTP_REQUESTS).filter(F.upper("method") == "GET")
+    return _answered(spark, folder, requests, ["req_id", "request_url", "status", "response"], "http_get_enrich", timeout)
 
 
-def http_post_form_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    out = _enriched(spark, folder, "POST").filter(F.lower("body_kind").isin("form", "none"))
-    return out.select("req_id", "request_body", "status", "response")
+def http_post_form_enrich(spark: SparkSession, folder: str, timeout: float = 10.0) -> DataFrame:
+    """The answer to every POST request with a form or without a body."""
+    requests = read_table(spark, folder, HTTP_REQUESTS).filter((F.upper("method") == "POST") & F.lower("body_kind").isin("form", "none"))
+    return _answered(spark, folder, requests, ["req_id", "request_body", "status", "response"], "http_post_form_enrich", timeout)
 
 
-def http_post_json_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    out = _enriched(spark, folder, "POST").filter(F.lower("body_kind") == "json")
-    return out.select("req_id", "status", "response")
+def http_post_json_enrich(spark: SparkSession, folder: str, timeout: float = 10.0) -> DataFrame:
+    """The answer to every POST request that carries a JSON body."""
+    requests = read_table(spark, folder, HTTP_REQUESTS).filter((F.upper("method") == "POST") & (F.lower("body_kind") == "json"))
+    return _answered(spark, folder, requests, ["req_id", "status", "response"], "http_post_json_enrich", timeout)
 
 
 def endpoint_health(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,3 +113,13 @@ def test_catalogue_answers_by_method_host_and_path():
     call = catalogue_transport([dict(zip(("method", "host", "path", "status", "reply", "io_error"), r)) for r in rows])()
     urls = ["http://a.INVALID/x?q=1#f", "https://a.invalid?q", "http://b.invalid/x", "http://a.invalid/X", "no address"]
     assert [call("GET", u, None, None, 1.0) for u in urls] == [(200, "one"), (404, ""), (None, ""), (None, ""), (None, "")]
+
+
+def test_a_call_that_runs_out_of_time_has_no_answer(monkeypatch):
+    from msgsql.operators import http
+
+    def slow(request, timeout):
+        raise TimeoutError(timeout)
+
+    monkeypatch.setattr(http.urllib.request, "urlopen", slow)
+    assert http.urllib_transport("GET", "http://h.invalid/", None, None, 0.1) == (None, "")
