@@ -31,8 +31,6 @@ DROPOUT = 0.1
 SEED = 1
 #: Characters from which on a unit's agenda is a heap.
 LONG_UNIT = 200
-#: Units of up to so many characters are merged many at a time.
-SHORT_UNIT = 40
 #: Piece ids that a worker remembers; it starts afresh beyond that.
 MAX_IDS = 1 << 24
 
@@ -69,7 +67,6 @@ class PieceEncoder(WordTokenizer):
         best_first = sorted(self.piece_ids.items(), key=lambda p: (-model.get_score(p[1]), p[1]))
         self.ranks = {piece: rank for rank, (piece, _) in enumerate(best_first)}
         self.byte_ids = [byte_ids[b] for b in range(256)]
-        self.learn_pairs()
         self.units = re.compile(rb" *[^ \n]+|\n| +")  # no piece reaches from one of these into the next
         self.reset()
 
@@ -95,90 +92,6 @@ class PieceEncoder(WordTokenizer):
                 ids += [self.byte_ids[b] for b in (GAP if part == LITERAL else part).encode()]
         return ids, tried
 
-    def learn_pairs(self) -> None:
-        """Which pieces two neighbours merge into, as arrays: pieces are named by their rank."""
-        ranks, pairs = self.ranks, {}
-        for piece, rank in ranks.items():
-            for i in range(1, len(piece)):
-                one, two = ranks.get(piece[:i]), ranks.get(piece[i:])
-                if one is not None and two is not None:
-                    pairs[one * len(ranks) + two] = rank
-        self.pairs = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int32)
-        self.id_of = np.array([self.piece_ids[p] for p in ranks], np.int64)
-        self.rank_of_character = np.full(0x110000, -1, np.int32)
-        for piece, rank in ranks.items():
-            if len(piece) == 1:
-                self.rank_of_character[ord(piece)] = rank
-        self.rank_of_character[ord(" ")] = self.rank_of_character[ord(GAP)]
-        self.rank_of_character[ord(GAP)] = -1  # in a text that sign is written in bytes
-
-    def rank_of_pair(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-        """Ranks of merged neighbours, or the number of ranks where they don't merge. A negative part merges with none."""
-        none = len(self.id_of)
-        pair = one.astype(np.int64) * none + two
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == pair) & (one >= 0) & (two >= 0), self.merged[at], none)
-
-    def cut_short(self, keys: list[bytes]) -> list[tuple[list[int], int]]:
-        """``cut`` of many short units, which all take their next merge at the same time."""
-        split = [k.split(b"\n") for k in keys]
-        texts = [x[0].decode() for x in split]
-        sizes = np.array([len(t) for t in texts])
-        first = np.cumsum(sizes) - sizes
-        ranks = self.rank_of_character[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]
-        out: list = [None] * len(keys)
-        known = np.minimum.reduceat(ranks, first) >= 0
-        for i in np.flatnonzero(~known).tolist():  # these hold characters that aren't pieces
-            out[i] = self.cut(keys[i])
-        rows = np.flatnonzero(known)
-        rows = rows[np.argsort(sizes[rows], kind="stable")]
-        for some in np.array_split(rows, max(1, len(rows) // 4096)):  # of about the same length
-            if not len(some):
-                continue
-            width, n = int(sizes[some].max()), len(some)
-            columns = np.arange(width)
-            parts = np.where(columns < sizes[some][:, None], ranks[np.minimum(first[some][:, None] + columns, len(ranks) - 1)], -1)
-            skips = np.full((n, max(len(split[i]) for i in some)), -1)
-            for row, i in enumerate(some.tolist()):
-                if len(split[i]) > 1:
-                    skips[row, :len(split[i]) - 1] = [int(s) for s in split[i][1:]]
-            parts = parts.astype(np.int32)
-            none = len(self.id_of)
-            agenda = np.full((n, width), none, np.int32)  # the last part has no next one
-            agenda[:, :-1] = self.rank_of_pair(parts[:, :-1], parts[:, 1:])
-            tried, skip, here = np.zeros(n, np.int64), np.zeros(n, np.int64), np.arange(n)
-            while len(some):
-                at = agenda.argmin(1)
-                new = agenda[here, at]
-                done = new == none
-                if done.any():
-                    ids = self.id_of[parts[done]]
-                    for i, line, size, t in zip(some[done].tolist(), ids.tolist(), (parts[done] >= 0).sum(1).tolist(), tried[done].tolist(), strict=True):
-                        out[i] = line[:size], t
-                    parts, agenda, tried, skip, skips, some, at, new = (x[~done] for x in (parts, agenda, tried, skip, skips, some, at, new))
-                    here = here[:len(some)]
-                skipped = tried == skips[here, skip]
-                tried += 1
-                skip += skipped
-                agenda[here[skipped], at[skipped]] = none
-                # Where two parts merge, those behind them move up.
-                row, at, new = here[~skipped], at[~skipped], new[~skipped]
-                gap = np.full(len(here), width)
-                gap[row] = at
-                after = columns + (columns > gap[:, None])
-                after[:, -1] = width - 1
-                after += here[:, None] * width
-                parts, agenda = parts.take(after), agenda.take(after)
-                parts[row, -1], agenda[row, -1] = -1, none
-                parts[row, at] = new
-                last = at == width - 1
-                agenda[row, at] = np.where(last, none, self.rank_of_pair(new, parts[row, np.minimum(at + 1, width - 1)]))
-                inner = at > 0
-                row, at = row[inner], at[inner]
-                agenda[row, at - 1] = self.rank_of_pair(parts[row, at - 1], new[inner])
-        return out
-
     def merge(self, parts: list[str], skips: Iterator[int]) -> int:
         """Merges the parts of a short unit in place; the agenda is a list of each part's rank with the next."""
         get, none = self.ranks.get, len(self.ranks)
@@ -232,20 +145,15 @@ class PieceEncoder(WordTokenizer):
         return tried
 
     def encoded_all(self, words: list[bytes]) -> list[list[int]]:
-        plain, short, others = [], [], []
-        for i, word in enumerate(words):
-            # The library cuts plain words as they are; it puts the space before them itself.
-            if word[:1] == b" " and word[-1:] != b" " and b"\n" not in word and word.isascii():
-                plain.append(i)
-            else:
-                (short if len(word) <= SHORT_UNIT and word[:1] != b"\n" else others).append(i)
-        ids, tries = [None] * len(words), np.zeros(len(words), np.int64)
-        for i, found in zip(plain, self.library.encode([words[i][1:].decode() for i in plain], num_threads=1), strict=True):
-            ids[i], tries[i] = found, len(words[i]) - len(found)
-        for i, found in zip(short, self.cut_short([words[i] for i in short]) if short else [], strict=True):
-            ids[i], tries[i] = found
-        for i in others:
-            ids[i], tries[i] = self.cut(words[i])
+        # The library cuts plain words as they are; it puts the space before them itself.
+        plain = [w[:1] == b" " and w[-1:] != b" " and w.isascii() and b"\n" not in w for w in words]
+        quick = iter(self.library.encode([w[1:].decode() for w, p in zip(words, plain, strict=True) if p], num_threads=1))
+        ids, tries = [], []
+        for word, p in zip(words, plain, strict=True):
+            found = next(quick) if p else None
+            found, tried = (found, len(word) - len(found)) if p else self.cut(word)
+            ids.append(found)
+            tries.append(tried)
         last = len(self.number)
         if last > len(self.tries):
             self.tries = np.resize(self.tries, 2 * last)
