@@ -30,22 +30,29 @@ def drop_bad(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return without_bad(docs, learn_from_labels(docs, read_table(spark, folder, "labels")))
 
 
-def with_rows(docs: DataFrame, order: Column) -> DataFrame:
-    """Numbers the rows in an order. They are written with their numbers, so that all later reads agree."""
-    numbered = docs.withColumn(ROW, F.monotonically_increasing_id()).orderBy(order, ROW)  # parts even a single id's rows
-    return stored(numbered.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+def with_rows(docs: DataFrame) -> DataFrame:
+    """Numbers the rows. They are written with their numbers, so that all later reads agree."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def first_of_each(rows: DataFrame, groups: DataFrame, group: str, order: Column) -> DataFrame:
+    """The row that comes first in each group; only ids are compared, so no text moves for it."""
+    first = groups.select(ROW, group).join(rows.select(ROW, "doc_id"), ROW).groupBy(group).agg(F.min_by(ROW, order).alias(ROW))
+    return rows.join(first.select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of equal texts the one with the largest id stays."""
-    rows = with_rows(docs, F.col("doc_id").asc_nulls_first())
-    return rows.join(exact_duplicates(rows, key=ROW).where("kept").select(ROW), ROW, "left_semi").drop(ROW)
+    rows = with_rows(docs)
+    largest = F.struct(F.col("doc_id").isNull(), F.bitwise_not("doc_id"), ROW)
+    return first_of_each(rows, exact_duplicates(rows, key=ROW), "keep_id", largest)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of near copies the one with the smallest id stays."""
-    rows = with_rows(docs, F.col("doc_id").asc_nulls_last())
-    return rows.join(near_duplicates(rows, key=ROW).where("kept").select(ROW), ROW, "left_semi").drop(ROW)
+    rows = with_rows(docs)
+    smallest = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    return first_of_each(rows, near_duplicates(rows, key=ROW), "component_id", smallest)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
