@@ -28,6 +28,8 @@ TUPLES = 10
 TUPLE_HASHES = 3
 #: 64-bit numbers in a set's parity sketch.
 PARITY = 16
+#: Pairs whose full sets a task holds at once.
+COMPARED = 256
 #: Links need this share of common shingles, in percent.
 SIMILARITY = 80
 
@@ -100,7 +102,7 @@ def similar(pairs: DataFrame, docs: DataFrame, width: int, similarity: int) -> D
     """Of pairs ``a``, ``b``: with ``linked``, whether the full sets of both texts are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, COMPARED) for b in batches for i in range(0, len(b), COMPARED)):
             texts = batch.column(2), batch.column(3)
             linked = []
             for one, two in zip(*(shingle_sets(t, width) for t in texts), strict=True):
