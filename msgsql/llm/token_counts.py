@@ -7,8 +7,9 @@ hold the longest suffix that a token may still extend, with the last token at ea
 transitions are compiled when a text first needs them, and kept by the Python worker.
 
 Texts are cut into chunks of equal length that all advance together, one byte per step. A chunk maps the
-state it is entered in to its exit state and count. That map is constant after the chunk's first piece
-boundary, so only its head waits for the chunks before; the heads are composed by a scan over the chunks.
+state it is entered in to its exit state and count. From the chunk's first piece boundary on that map is constant. For
+chunks without a boundary it is worked out for the states that the chunk before may end in, which are few, and a
+parallel scan composes the maps. So a long text without any word boundary takes no longer than others.
 """
 
 from __future__ import annotations
@@ -33,6 +34,11 @@ CHUNK = 256
 #: A worker starts afresh with its states beyond this number, which bounds their memory to about 200 MB.
 MAX_STATES = 200_000
 
+#: Follows the last byte of a chunk's head.
+END = 256
+#: The low half of a number that joins two.
+STATE = (1 << 32) - 1
+
 # Classes of characters that the split pattern tells apart.
 SPACE, BLANK, LETTER, NUMBER, OTHER, QUOTE = range(6)
 
@@ -95,10 +101,16 @@ def piece_starts(code: np.ndarray, classes: np.ndarray, first: np.ndarray) -> np
     return starts
 
 
+def spans(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All whole numbers from each ``low`` to before its ``high``, one span after another."""
+    sizes = high - low
+    return np.repeat(high - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
 class CountingTransducer:
     """Counts the BPE tokens of byte strings; ``advance`` moves many states by one byte each."""
 
-    def __init__(self, vocabulary: dict[str, int], merges: list, single: set[str] = frozenset()):
+    def __init__(self, vocabulary: dict[str, int], merges: list):
         letters = byte_alphabet()
         as_bytes = lambda s: bytes(letters[c] for c in s)
         self.rank = {}
@@ -178,24 +190,72 @@ class CountingTransducer:
         for i in range(CHUNK):
             state[fresh[i]] = 0
             state, gained[i] = self.advance(state, columns[i])
-        # Heads: chunks that begin inside a piece, entered in the exit state of the chunk before.
-        exits, bounded = state, fresh.any(axis=0)
+        # Chunks that begin inside a piece count anew up to their first boundary.
         heads = np.flatnonzero(~fresh[0])
-        ready = bounded.copy()
-        while len(heads):
-            now = heads[ready[heads - 1]]  # the others follow a chunk without a boundary that is still open
-            state, at, i = exits[now - 1], now, 0
-            while len(at) and i < CHUNK:
-                inside = ~fresh[i, at]
-                at, state = at[inside], state[inside]
-                if len(at):
-                    state, gained[i, at] = self.advance(state, columns[i, at])
-                i += 1
-            exits[at], ready[at] = state, True  # those without any boundary
-            done = np.zeros(chunks, bool)
-            done[now] = True
-            heads = heads[~done[heads]]
-        return np.add.reduceat(gained.T.ravel()[:n], np.flatnonzero(starts), dtype=np.int64)
+        before = ~np.logical_or.accumulate(fresh[:, heads])
+        gained[:, heads] = np.where(before, 0, gained[:, heads])
+        counts = np.add.reduceat(gained.T.ravel()[:n], np.flatnonzero(starts), dtype=np.int64)
+        piece = np.cumsum(starts)[heads * CHUNK] - 1
+        np.add.at(counts, piece, self.head_counts(heads, np.where(before, columns[:, heads], END), state))
+        return counts
+
+    def head_counts(self, heads: np.ndarray, data: np.ndarray, exits: np.ndarray) -> np.ndarray:
+        """Tokens gained by the head of each chunk in ``heads``: its bytes in ``data`` up to ``END``.
+
+        ``exits`` holds each chunk's exit state if a piece began with it. That is right for chunks with a boundary, and a
+        good guess for the others.
+        """
+        if not len(heads):
+            return np.zeros(0, np.int64)
+        is_open = data[-1] != END  # no boundary, so the exit depends on the entry
+        follows = np.append(is_open[:-1] & (np.diff(heads) == 1), False)  # the next head is entered from this one
+        # Equal heads share one map. Without open chunks each is entered in one state only.
+        kind = np.arange(len(heads))
+        if follows.any():
+            rows = np.ascontiguousarray(data.T.astype(np.int16))
+            kind = np.unique(rows.view(f"V{2 * CHUNK}").ravel(), return_inverse=True)[1].ravel()
+        sample = np.zeros(kind.max() + 1, np.int64)
+        sample[kind] = np.arange(len(heads))
+        links = np.unique(kind[:-1][follows[:-1]] << 32 | kind[1:][follows[:-1]])
+        # The maps: by kind and entry state, the exit state and count. They grow until they hold every exit of the maps before.
+        entry = kind << 32 | exits[heads - 1]
+        keys, ends, gains = (np.zeros(0, np.int64) for _ in range(3))
+        new = np.unique(entry)
+        while len(new):
+            end, gain = self.run(new & STATE, data[:, sample[new >> 32]])
+            keys, ends, gains = (np.concatenate(x) for x in ((keys, new), (ends, end), (gains, gain)))
+            low, high = np.searchsorted(links, new >> 32 << 32), np.searchsorted(links, (new >> 32) + 1 << 32)
+            new = np.setdiff1d((links[spans(low, high)] & STATE) << 32 | np.repeat(end, high - low), keys)
+        order = np.argsort(keys)
+        keys, ends, gains = keys[order], ends[order], gains[order]
+        # Composition: a node is a head with one of its entry states, and a hop leads to the node it enters next. Each
+        # step doubles the hops, and with them the nodes known to be passed.
+        low, high = np.searchsorted(keys, kind << 32), np.searchsorted(keys, kind + 1 << 32)
+        base = np.cumsum(high - low) - high  # node = base + place in the maps
+        head, at = np.repeat(np.arange(len(heads)), high - low), spans(low, high)
+        hop = np.full(len(at) + 1, len(at))
+        onward = np.flatnonzero(follows[head])
+        after = head[onward] + 1
+        hop[onward] = base[after] + np.searchsorted(keys, kind[after] << 32 | ends[at[onward]])
+        passed = np.zeros(len(at) + 1, bool)
+        known = ~np.append(False, follows[:-1])
+        passed[base[known] + np.searchsorted(keys, entry[known])] = True
+        for _ in range(len(heads).bit_length() if follows.any() else 0):
+            passed[hop[passed]] = True
+            hop = hop[hop]
+        return gains[at[passed[:-1]]]
+
+    def run(self, state: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exit states and tokens gained by columns of bytes that go on to ``END``."""
+        state, total = state.copy(), np.zeros(len(state), np.int64)
+        at = np.arange(len(state))
+        for row in data:
+            at = at[row[at] != END]
+            if not len(at):
+                break
+            state[at], gained = self.advance(state[at], row[at])
+            total[at] += gained
+        return state, total
 
 
 class TokenCounter:

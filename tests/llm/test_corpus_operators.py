@@ -65,6 +65,21 @@ def test_token_counter_on_random_texts():
     assert got.tolist() == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
 
 
+def test_token_counter_on_texts_without_boundaries():
+    from tokenizers import Tokenizer
+
+    path = vocabulary(token_counts.VOCABULARY)
+    library, counter, draw = Tokenizer.from_file(path), token_counts.TokenCounter(path), random.Random(2)
+    # One letter again and again keeps chunks out of step for good; the others soon fall into step.
+    texts = ["a" * 5000, "x" + "a" * 9001, "b " + "a" * 3001 + "b" * 700, "the" * 4000, "=" * 4000 + "-" * 3000, "é" * 3000, "",
+             "".join(draw.choices("ab", k=9000)), "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9000)), " " * 5000 + "a"]
+    for _ in range(3):
+        draw.shuffle(texts)
+        data = [t.encode() for t in texts]
+        got = counter.count(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+        assert got.tolist() == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+
+
 def test_exact_copies(docs, empty):
     got = table(exact_dedup.exact_duplicates(docs))
     assert len(got) == len(TEXTS)
