@@ -7,9 +7,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Bytes of text worked on at once, unless a single text is longer. Bounds a task's memory.
 BLOCK_BYTES = 1 << 19
+#: Bytes of rows that Spark hands a Python worker at once.
+BATCH_BYTES = 1 << 22
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Has the session send rows to Python in small batches, unless its user set their size.
+
+    Spark's own limit of 64 MB suits narrow rows. With whole texts, each task would hold that several times over, in
+    the executor as well as in its Python worker.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BATCH_BYTES))
 
 
 def worker_cache() -> dict:

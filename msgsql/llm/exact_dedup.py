@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgsql.llm.blocks import text_blocks
+from msgsql.llm.blocks import text_blocks, use_small_batches
 from msgsql.session import shared_dir
 from msgsql.sources.tables import read_table
 
@@ -151,6 +151,7 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     same text count as copies, and each of them says that it is kept if its key is.
     """
     shared_dir(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     digests = text_digests(docs, key, text).checkpoint()
     found = digests.join(live_groups(digests, key), "digest")
     return found.select(key, "keep_id", "group_size", F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"),

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgsql.llm.blocks import text_blocks
+from msgsql.llm.blocks import text_blocks, use_small_batches
 from msgsql.llm.labels import held_out, labelled_texts
 from msgsql.sources.tables import read_table
 
@@ -195,6 +195,7 @@ def without_bad(docs: DataFrame, field: LineField, text: str = "text") -> DataFr
 
 def learn_from_labels(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> LineField:
     """Learns from the labelled documents that aren't held out."""
+    use_small_batches(docs.sparkSession)
     return learn_quality(labelled_texts(docs, labels.where(~held_out()).select("doc_id", F.col("quality").alias("label")), most))
 
 

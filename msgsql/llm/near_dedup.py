@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgsql.llm.blocks import text_blocks
+from msgsql.llm.blocks import text_blocks, use_small_batches
 from msgsql.llm.components import connected_components, with_component
 from msgsql.llm.words import mixed, word_hashes
 from msgsql.session import run_dir, shared_dir
@@ -126,6 +126,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
     """
     spark = docs.sparkSession
     shared_dir(spark)
+    use_small_batches(spark)
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     signed = stored(signatures(docs, width), "signatures")
     # One document stands for all with the same set.

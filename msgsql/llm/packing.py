@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from msgsql.llm.blocks import text_blocks, worker_cache
+from msgsql.llm.blocks import text_blocks, use_small_batches, worker_cache
 from msgsql.session import shared_dir
 from msgsql.sources.tables import read_table
 
@@ -213,6 +213,7 @@ def packed(pieces: DataFrame, most: int = SEQUENCE_TOKENS, key: str = "doc_id")
 def pack_documents(docs: DataFrame, vocabulary: str, most: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Documents packed into sequences: one row per piece, with its place. An empty table gives no rows."""
     shared_dir(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     return packed(token_pieces(docs, vocabulary, most, with_ids=with_ids).checkpoint(), most)
 
 

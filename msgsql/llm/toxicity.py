@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgsql.llm.blocks import text_blocks
+from msgsql.llm.blocks import text_blocks, use_small_batches
 from msgsql.llm.labels import held_out, labelled_texts
 from msgsql.llm.near_dedup import FACTORS, shingles
 from msgsql.llm.words import NOT_ALPHANUMERIC, word_hashes
@@ -197,6 +197,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most
     How rare a term is follows from all documents.
     """
     shared_dir(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     chosen = labelled_texts(docs, labels, most, key).checkpoint()
     terms = telling_terms(chosen, key)
     found = term_counts(docs, terms, key).checkpoint()
