@@ -5,6 +5,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from msgsql.operators.bands import pairs_in_band
+from msgsql.operators.decode import decode
 from msgsql.operators.sequence import running_totals, sequence_with_previous
 
 
@@ -71,3 +73,23 @@ def test_join_in_parts_splits_keys_that_are_hot_among_the_rows_alone(spark):
         assert sorted(map(str, got.collect())) == sorted(map(str, want.select("i", "k", "n").collect()))
     # The join's rows are dealt by key and part, not by key alone.
     assert "__part" in join_in_parts(rows, per_key, "k", "left")._jdf.queryExecution().executedPlan().toString()
+
+
+def _decoded(spark, path, names, field="name"):
+    # Messages made up for the test.
+    recs = [(i, f'{{"{field}": "{n}", "age": {i}}}') for i, n in enumerate(names)]
+    spark.createDataFrame(recs, "i long, value string").write.parquet(path)
+    rows = decode(spark.read.parquet(path), f'{{"{field}": "string", "age": "int"}}', keep=["i"])
+    return rows.withColumn("ts", F.timestamp_seconds("i"))
+
+
+def _broadcasts(df) -> bool:
+    return "BroadcastExchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_in_band_do_not_broadcast_decoded_rows(spark, tmp_path):
+    left = _decoded(spark, f"{tmp_path}/left", ["a", "b", "a"], "user").select("user", "ts", F.col("i").alias("li"))
+    right = _decoded(spark, f"{tmp_path}/right", ["a", "a", "b"]).select(F.col("name").alias("user"), "ts", F.col("i").alias("ri"))
+    pairs = pairs_in_band(left, right, "user", "ts", 1)
+    assert not _broadcasts(pairs)
+    assert sorted((r.li, r.ri) for r in pairs.collect()) == [(0, 0), (2, 1)]
