@@ -93,3 +93,10 @@ def test_pairs_in_band_do_not_broadcast_decoded_rows(spark, tmp_path):
     pairs = pairs_in_band(left, right, "user", "ts", 1)
     assert not _broadcasts(pairs)
     assert sorted((r.li, r.ri) for r in pairs.collect()) == [(0, 0), (2, 1)]
+
+
+def test_sequence_does_not_broadcast_decoded_rows(spark, tmp_path):
+    rows = _decoded(spark, f"{tmp_path}/rows", ["a", "b", "a"])
+    got = sequence_with_previous(rows, ["name"], "ts", ["i"], "age")
+    assert not _broadcasts(got)
+    assert sorted((r.i, r.seq, r.prev) for r in got.collect()) == [(0, 1, None), (1, 1, None), (2, 2, 0)]
