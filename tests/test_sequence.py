@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from msgsql.operators.bands import pairs_in_band
 from msgsql.operators.decode import decode
-from msgsql.operators.sequence import running_totals, sequence_with_previous
+from msgsql.operators.sequence import moving_extremes, running_totals, sequence_with_previous
 
 
 def _rows(n=3000, seed=7):
@@ -100,3 +100,10 @@ def test_sequence_does_not_broadcast_decoded_rows(spark, tmp_path):
     got = sequence_with_previous(rows, ["name"], "ts", ["i"], "age")
     assert not _broadcasts(got)
     assert sorted((r.i, r.seq, r.prev) for r in got.collect()) == [(0, 1, None), (1, 1, None), (2, 2, 0)]
+
+
+def test_moving_extremes_do_not_broadcast_decoded_rows(spark, tmp_path):
+    rows = _decoded(spark, f"{tmp_path}/rows", ["a", "b", "a"])
+    got = moving_extremes(rows, ["name"], "ts", ["i"], "age", 10)
+    assert not _broadcasts(got)
+    assert sorted((r.i, r.lowest, r.highest, r.rows) for r in got.collect()) == [(0, 0, 0, 1), (1, 1, 1, 1), (2, 0, 2, 2)]
