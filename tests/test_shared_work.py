@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from msgsql.plans import conformance
+from msgsql.plans import conformance, jobs
+from msgsql.streaming.runner import run_static_strict
 
 
 @pytest.fixture(scope="module")
@@ -27,3 +28,12 @@ def test_ages_above_the_mean_are_found_in_rows_decoded_once(spark, capture):
     got = conformance.sql_subquery(spark, capture)
     assert "from_json" not in _plan(got)
     assert [tuple(r) for r in got.collect()] == [(0, 1, "a", 3, 2.0)]
+
+
+def test_strict_run_decodes_once_for_both_outputs(spark, capture):
+    run = run_static_strict(spark, jobs.DEFAULT_JOB, jobs.topic_records(spark, capture, "profile-updates"), jobs.DETERMINISTIC)
+    try:
+        assert "InMemoryTableScan" in _plan(run.output) and "InMemoryTableScan" in _plan(run.quarantined)
+        assert run.output.count() == 2 and run.quarantined.count() == 3
+    finally:
+        run.kept.unpersist()
