@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from msgsql.plans import conformance, jobs
-from msgsql.streaming.runner import run_static_strict
+from msgsql.streaming.runner import run_static, run_static_strict
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +37,17 @@ def test_strict_run_decodes_once_for_both_outputs(spark, capture):
         assert run.output.count() == 2 and run.quarantined.count() == 3
     finally:
         run.kept.unpersist()
+
+
+def test_jobs_of_one_topic_share_its_records(spark, capture):
+    settings = {"job_name": "echo", "source_topic": "profile-updates", "sink_topic": "out", "group_id": "g", "trigger_seconds": 1,
+                "source_schema": '{"name": "string"}', "sink_schema": '{"name": "string"}', "function_info": None,
+                "sql_text": "select name from source", "decode_mode": "permissive"}
+    shared = jobs._shared_records(spark, capture, [settings])
+    run = run_static(spark, jobs.spec_from_row(settings), jobs.topic_records(spark, capture, "profile-updates"), quarantine=True)
+    try:
+        assert "InMemoryTableScan" in _plan(run.output) and "InMemoryTableScan" in _plan(run.quarantined)
+        assert run.output.count() == 3 and run.quarantined.count() == 2
+    finally:
+        for df in shared:
+            df.unpersist()
