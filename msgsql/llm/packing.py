@@ -49,6 +49,18 @@ class WordNumbers(dict):
         return number
 
 
+def joined(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids, one after another, and their sizes."""
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), sizes
+
+
+def slices(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of ``values``, one after another."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class WordTokenizer:
     """Token ids of texts for a tokenizer that ignores case and never joins what white space parts.
 
@@ -76,21 +88,22 @@ class WordTokenizer:
             return [token.id for token in self.merges.tokenize(text)]
         return self.library.encode(text, add_special_tokens=False).ids
 
-    def encoded_all(self, words: list[bytes]) -> list[list[int]]:
-        return [self.encoded(word) for word in words]
+    def encoded_all(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after another, and how many each has."""
+        return joined([self.encoded(word) for word in words])
 
     def learn(self) -> None:
         """Finds the ids of all new words."""
-        ids = self.encoded_all(self.number.new)
+        ids, sizes = self.encoded_all(self.number.new)
         last = len(self.number)
-        first = last - len(ids)
+        first = last - len(sizes)
         if last >= len(self.ends):
             self.ends = np.resize(self.ends, 2 * last)
-        self.ends[first + 1:last + 1] = self.ends[first] + np.cumsum([len(x) for x in ids])
+        self.ends[first + 1:last + 1] = self.ends[first] + np.cumsum(sizes)
         begin, end = self.ends[first], self.ends[last]
         if end > len(self.pool):
             self.pool = np.resize(self.pool, 2 * end)
-        self.pool[begin:end] = np.fromiter(chain.from_iterable(ids), np.uint32, end - begin)
+        self.pool[begin:end] = ids
         self.number.new = []
 
     def ids(self, text: bytes) -> np.ndarray:
@@ -113,9 +126,7 @@ class WordTokenizer:
     def ids_at(self, at: np.ndarray) -> np.ndarray:
         """The ids of numbered words, one after another."""
         first = self.ends[at]
-        sizes = self.ends[at + 1] - first
-        ends = np.cumsum(sizes)
-        return self.pool[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        return slices(self.pool, first, self.ends[at + 1] - first)
 
 
 def word_tokenizer(path: str) -> WordTokenizer:

@@ -14,6 +14,7 @@ import hashlib
 import heapq
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
 
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from msgsql.llm.blocks import text_blocks, worker_cache
-from msgsql.llm.packing import MAX_WORDS, WordTokenizer
+from msgsql.llm.packing import MAX_WORDS, WordTokenizer, joined, slices
 from msgsql.llm.words import mixed
 from msgsql.sources.tables import read_table
 
@@ -31,11 +32,14 @@ DROPOUT = 0.1
 SEED = 1
 #: Characters from which on a unit's agenda is a heap.
 LONG_UNIT = 200
+#: Units of up to so many bytes are merged side by side, so many at a time.
+SHORT_UNIT, SIDE_BY_SIDE = 40, 4096
 #: Piece ids that a worker remembers; it starts afresh beyond that.
 MAX_IDS = 1 << 24
 
 GAP = "▁"  # how pieces write a space
 LITERAL = "\udfff"  # stands for that sign where the text itself has it; no text holds a lone surrogate
+LINE_FEED = -1  # instead of a rank, between units
 PLACE, DRAW = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)  # odd factors that part the draws' hashes
 
 
@@ -67,6 +71,7 @@ class PieceEncoder(WordTokenizer):
         best_first = sorted(self.piece_ids.items(), key=lambda p: (-model.get_score(p[1]), p[1]))
         self.ranks = {piece: rank for rank, (piece, _) in enumerate(best_first)}
         self.byte_ids = [byte_ids[b] for b in range(256)]
+        self.learn_pairs()
         self.units = re.compile(rb" *[^ \n]+|\n| +")  # no piece reaches from one of these into the next
         self.reset()
 
@@ -92,6 +97,108 @@ class PieceEncoder(WordTokenizer):
                 ids += [self.byte_ids[b] for b in (GAP if part == LITERAL else part).encode()]
         return ids, tried
 
+    def learn_pairs(self) -> None:
+        """Which pieces two neighbours merge into, as a table: pieces are named by their ranks.
+
+        What a piece merges with lies in the table from that piece's own begin on, in places that no other piece uses.
+        """
+        ranks, none = self.ranks, len(self.ranks)
+        merges = defaultdict(list)
+        for piece, rank in ranks.items():
+            for i in range(1, len(piece)):
+                one, two = ranks.get(piece[:i]), ranks.get(piece[i:])
+                if one is not None and two is not None:
+                    merges[one].append((two, rank))
+        self.begin = np.zeros(none + 1, np.int64)
+        self.owner = np.full(2 * none + 2, -1, np.int32)
+        self.merged = np.full(2 * none + 2, none, np.int32)
+        for one, pairs in sorted(merges.items(), key=lambda m: -len(m[1])):
+            two, rank = np.array(pairs).T
+            begin = one
+            while (self.owner[begin + two] >= 0).any():
+                begin += 997
+                if begin + none >= len(self.owner):
+                    self.owner = np.append(self.owner, np.full(begin + none, -1, np.int32))
+                    self.merged = np.append(self.merged, np.full(begin + none, none, np.int32))
+            self.begin[one], self.owner[begin + two], self.merged[begin + two] = begin, one, rank
+        self.id_of = np.array([self.piece_ids[p] for p in ranks], np.int64)
+        self.rank_of_character = np.full(0x110000, none, np.int32)
+        for piece, rank in ranks.items():
+            if len(piece) == 1:
+                self.rank_of_character[ord(piece)] = rank
+        self.rank_of_character[ord(" ")] = self.rank_of_character[ord(GAP)]
+        self.rank_of_character[ord(GAP)] = none  # in a text that sign is written in bytes
+        self.rank_of_character[ord("\n")] = LINE_FEED
+        self.known = re.compile("[" + "".join(re.escape(p.replace(GAP, " ")) for p in ranks if len(p) == 1) + r"]+(\n|\Z)")
+
+    def all_known(self, key: bytes) -> bool:
+        """Whether a unit has no character that isn't a piece."""
+        return self.known.match(key.decode()) is not None
+
+    def rank_of_pair(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Ranks of merged neighbours, or the number of ranks where they don't merge."""
+        at = self.begin[one] + two
+        return np.where(self.owner[at] == one, self.merged[at], len(self.ranks))
+
+    def cut_short(self, keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of short units without unknown characters, one after another, and how many ids and candidates each has."""
+        units, _, skips = zip(*[k.partition(b"\n") for k in keys], strict=True)
+        texts = b"\n".join(units).decode()
+        ranks = self.rank_of_character[np.frombuffer(texts.encode("utf-32-le"), np.uint32)]
+        ends = np.append(np.flatnonzero(ranks == LINE_FEED), len(ranks))
+        first = np.append(0, ends[:-1] + 1)
+        ids, sizes, tries = [], np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        order = np.argsort(ends - first, kind="stable")
+        for begin in range(0, len(order), SIDE_BY_SIDE):  # of about the same length
+            some = order[begin:begin + SIDE_BY_SIDE]
+            found, sizes[some], tries[some] = self.merge_all(ranks, first[some], (ends - first)[some], [skips[i] for i in some.tolist()])
+            ids.append(found)
+        begins = np.zeros(len(keys), np.int64)
+        begins[order] = np.cumsum(sizes[order]) - sizes[order]
+        return slices(np.concatenate(ids), begins, sizes), sizes, tries
+
+    def merge_all(self, ranks: np.ndarray, first: np.ndarray, sizes: np.ndarray, skips: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Merges many units, a column each, which all take their next candidate at the same time.
+
+        ``first`` and ``sizes`` say where each unit's characters lie among ``ranks``.
+        """
+        n, width, none = len(first), int(sizes.max()), len(self.ranks)
+        rows = np.arange(width + 2)[:, None]  # a row for each character, and one before and after them
+        inside = (rows > 0) & (rows <= sizes)
+        parts = np.where(inside, ranks[np.where(inside, first + rows - 1, 0)], none).astype(np.int32)
+        # Each part's rank with the next one, and its row, so that the smallest number is the leftmost of the best.
+        agenda = np.full((width + 2, n), none << 8, np.int32)
+        agenda[:-1] = self.rank_of_pair(parts[:-1], parts[1:]) << 8 | rows[:-1]
+        before, after = (np.repeat(x, n).astype(np.int32) for x in (rows - 1, rows + 1))
+        many = np.array([s.count(b"\n") + 1 if s else 0 for s in skips])
+        skip_at = np.full((n, many.max() + 1), -1)
+        skip_at[np.arange(many.max() + 1) < many[:, None]] = np.array(b"\n".join(filter(None, skips)).split(), np.int64)
+        skipped, tried = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        flat, plan = parts.reshape(-1), agenda.reshape(-1)
+        while True:
+            best = agenda.min(0)
+            unit = np.flatnonzero(best < none << 8)
+            if not len(unit):
+                break
+            best = best[unit]
+            row = best & 255
+            skip = skip_at[unit, skipped[unit]] == tried[unit]
+            tried[unit] += 1
+            if skip.any():
+                plan[row[skip] * n + unit[skip]] = none << 8
+                skipped[unit[skip]] += 1
+                unit, best, row = unit[~skip], best[~skip], row[~skip]
+            here, new = row * n + unit, best >> 8
+            gone = after[here] * n + unit
+            left, right = before[here], after[gone]
+            flat[here], flat[gone], plan[gone] = new, none, none << 8
+            after[here], before[right * n + unit] = right, row
+            plan[here] = self.rank_of_pair(new, flat[right * n + unit]) << 8 | row
+            plan[left * n + unit] = self.rank_of_pair(flat[left * n + unit], new) << 8 | left
+        parts = parts.T
+        kept = parts < none
+        return self.id_of[parts[kept]], kept.sum(1), tried
+
     def merge(self, parts: list[str], skips: Iterator[int]) -> int:
         """Merges the parts of a short unit in place; the agenda is a list of each part's rank with the next."""
         get, none = self.ranks.get, len(self.ranks)
@@ -144,21 +251,27 @@ class PieceEncoder(WordTokenizer):
         parts[:] = filter(None, parts)
         return tried
 
-    def encoded_all(self, words: list[bytes]) -> list[list[int]]:
+    def encoded_all(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # The library cuts plain words as they are; it puts the space before them itself.
         plain = [w[:1] == b" " and w[-1:] != b" " and w.isascii() and b"\n" not in w for w in words]
-        quick = iter(self.library.encode([w[1:].decode() for w, p in zip(words, plain, strict=True) if p], num_threads=1))
-        ids, tries = [], []
-        for word, p in zip(words, plain, strict=True):
-            found = next(quick) if p else None
-            found, tried = (found, len(word) - len(found)) if p else self.cut(word)
-            ids.append(found)
-            tries.append(tried)
+        short = [not p and len(w) <= SHORT_UNIT and w[:1] != b"\n" and self.all_known(w) for w, p in zip(words, plain, strict=True)]
+        kind = np.where(plain, 0, np.where(short, 1, 2))
+        plain, short, others = ([words[i] for i in np.flatnonzero(kind == k).tolist()] for k in range(3))
+        ids, sizes = joined(self.library.encode([w[1:].decode() for w in plain], num_threads=1))
+        found = [(ids, sizes, np.fromiter(map(len, plain), np.int64, len(plain)) - sizes)]
+        if short:
+            found.append(self.cut_short(short))
+        if others:
+            lists, tries = zip(*map(self.cut, others), strict=True)
+            found.append((*joined(lists), np.array(tries)))
+        ids, sizes, tries = map(np.concatenate, zip(*found, strict=True))
+        place = np.argsort(np.argsort(kind, kind="stable"))  # of each word among those found
+        begins = np.cumsum(sizes) - sizes
         last = len(self.number)
         if last > len(self.tries):
             self.tries = np.resize(self.tries, 2 * last)
-        self.tries[last - len(words):last] = tries
-        return ids
+        self.tries[last - len(words):last] = tries[place]
+        return slices(ids, begins[place], sizes[place]), sizes[place]
 
     def merged_between(self, keys: np.ndarray, draw: int | np.ndarray) -> np.ndarray:
         """How many candidates are merged before the next one is skipped: as many as if each were drawn by itself."""

@@ -209,6 +209,22 @@ def test_dropout_is_drawn_for_each_place_of_a_word():
     assert all(abs(cuts.get(c, 0) - want.get(c, 0)) < 6 * (want.get(c, 0) + cuts.get(c, 0)) ** 0.5 + 1 for c in cuts | want)
 
 
+def test_short_units_are_merged_side_by_side_as_if_one_by_one(monkeypatch):
+    path = vocabulary(piece_dropout.VOCABULARY)
+    encoder, draw = piece_dropout.PieceEncoder(path, 0.3, 1), random.Random(4)
+    # Words made up for the test, some with characters of several bytes.
+    words = ["".join(draw.choice("aeinrst" * 9 + "T.,7é") for _ in range(draw.randrange(1, 20))) for _ in range(3000)]
+    one_by_one = []
+    monkeypatch.setattr(encoder, "merge", lambda *args: one_by_one.append(args) or piece_dropout.PieceEncoder.merge(encoder, *args))
+    encoder.encode([" ".join(words).encode(), "  two  spaces\n\nand lines ".encode() * 9])
+    assert len(one_by_one) < 10
+    cuts = [k for k in encoder.number if k != b"\n"]
+    assert sum(b"\n" in k for k in cuts) > 3000
+    for key in cuts:
+        at = encoder.number[key]
+        assert (encoder.ids_at(np.array([at])).tolist(), encoder.tries[at]) == encoder.cut(key)
+
+
 def test_long_units_vary_too():
     path = vocabulary(piece_dropout.VOCABULARY)
     encoder, text = piece_dropout.PieceEncoder(path, 0.1, 1), b"international" * 40
