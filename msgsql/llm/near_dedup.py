@@ -30,6 +30,8 @@ TUPLE_HASHES = 3
 PARITY = 16
 #: Pairs whose full sets a task holds at once.
 COMPARED = 256
+#: 64-bit numbers in a row of a sketch of ids, and its rows: 2 MB, however many ids there are.
+SKETCH_WORDS, SKETCH_ROWS = 64, 1 << 12
 #: Links need this share of common shingles, in percent.
 SIMILARITY = 80
 
@@ -98,8 +100,25 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sign, "id long, n_shingles long, name_1 long, name_2 long, left array<long>, right array<long>, parity array<long>")
 
 
+def perhaps_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``id`` is in ``ids``, and some others.
+
+    It goes before a join that a few documents pass, so that the texts of most others stay where they are. Each id sets
+    one bit of a sketch, and the sketch goes to all tasks. With very many ids more documents pass, but never too few.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(64 * SKETCH_WORDS * SKETCH_ROWS))
+    row, word, bit = (F.floor(place / (64 * SKETCH_WORDS)), F.floor(place / 64) % SKETCH_WORDS, (place % 64).cast("int"))
+    words = ids.select(row.alias("row"), word.cast("int").alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+    words = words.groupBy("row", "word").agg(F.bit_or("bits").alias("bits")).groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bits"))
+    sketch = words.select("row", F.transform(F.sequence(F.lit(0), F.lit(SKETCH_WORDS - 1)), lambda i: F.coalesce(F.try_element_at("bits", i), F.lit(0).cast("long"))).alias("bits"))
+    is_set = F.call_function("getbit", F.get("bits", word.cast("int")), bit) == 1
+    return docs.join(F.broadcast(sketch), (row == F.col("row")) & is_set, "left_semi")
+
+
 def similar(pairs: DataFrame, docs: DataFrame, width: int, similarity: int) -> DataFrame:
     """Of pairs ``a``, ``b``: with ``linked``, whether the full sets of both texts are similar enough."""
+    pairs = pairs.checkpoint()
+    docs = perhaps_among(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, COMPARED) for b in batches for i in range(0, len(b), COMPARED)):
@@ -116,6 +135,21 @@ def similar(pairs: DataFrame, docs: DataFrame, width: int, similarity: int) -> D
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, linked boolean")
 
 
+def shared_tuples(sets: DataFrame) -> DataFrame:
+    """Of ``sets``: ``id``, ``n`` and, of both collections, the tuples that other documents have too.
+
+    Two documents share a table's key only if they share both of its tuples. Most tuples are unique, so far fewer keys
+    are left to make and move than all combinations.
+    """
+    tuples = sets.select("id", "n", F.posexplode(F.concat("left", "right")).alias("at", "tuple"))
+    # A tuple may be in a large share of all documents: it is summed up before the shuffle, and the table of shared ones
+    # lets Spark split the join.
+    shared = tuples.groupBy("tuple").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("tuple")
+    found = tuples.join(stored(shared, "tuples"), "tuple")
+    sides = {"left": F.col("at") < TUPLES, "right": F.col("at") >= TUPLES}
+    return found.groupBy("id", "n").agg(*(F.collect_set(F.when(side, F.col("tuple"))).alias(name) for name, side in sides.items()))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
 
@@ -132,7 +166,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
     # One document stands for all with the same set.
     sets = signed.where("n_shingles > 0").groupBy("name_1", "name_2").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n"), *(F.first(c).alias(c) for c in ("left", "right", "parity")))
-    keys = sets.select("id", "n", F.explode("left").alias("x"), "right").select("id", "n", "x", F.explode("right").alias("y"))
+    keys = stored(shared_tuples(sets), "shared").select("id", "n", F.explode("left").alias("x"), "right").select("id", "n", "x", F.explode("right").alias("y"))
     keys = keys.select("id", "n", F.xxhash64("x", "y").alias("bucket"))
     # A bucket may hold a large share of all documents: it is summed up before the shuffle, and the table of buckets lets
     # Spark split the join.

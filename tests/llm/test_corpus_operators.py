@@ -131,6 +131,20 @@ def test_near_copies(docs, empty, spark):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_leave_unpaired_documents_in_place(spark):
+    docs = spark.range(20_000).withColumn("text", F.lit("any"))
+    ids = [0, 7, 19_999, *range(100, 200)]
+    passed = {r.id for r in near_dedup.perhaps_among(docs, spark.createDataFrame([(i,) for i in [*ids, 7, -5]], "id long")).collect()}
+    assert passed >= set(ids) and len(passed) < len(ids) + 20
+
+    n = near_dedup.TUPLES
+    rows = [(i, 5, [100 * i + k for k in range(n)], [-100 * i - k for k in range(n)]) for i in range(1, 5)]
+    rows[2][2][4], rows[2][3][9] = rows[0][2][4], rows[0][3][9]  # the third shares a tuple of each collection with the first
+    shared = near_dedup.shared_tuples(spark.createDataFrame(rows, "id long, n long, left array<long>, right array<long>"))
+    assert {tuple(r) for r in shared.selectExpr("id", "n", "left[0]", "right[0]", "size(left) + size(right)").collect()} == {
+        (i, 5, 104, -109, 2) for i in (1, 3)}
+
+
 def test_pipeline_drops_copies_by_row(spark):
     near = TEXT + " more"
     rows = [(None, "alone"), (None, "alone too"), (1, "same"), (1, "same"), (2, "same"), (2, "other"), (3, TEXT), (3, near), (None, near), (4, "last")]
